@@ -9,7 +9,7 @@ from reelscore.functions.scoring import (
     rounded_weeks,
 )
 from reelscore.functions.time import (
-    EPOCH_NTZ,
+    epoch_ntz,
     epoch_to_ntz,
     month_start,
     ntz_to_epoch_ms,
@@ -17,9 +17,9 @@ from reelscore.functions.time import (
 )
 
 __all__ = [
-    "EPOCH_NTZ",
     "bins_frame",
     "decayed_rating",
+    "epoch_ntz",
     "epoch_to_ntz",
     "excess_over",
     "hotness_decay",

@@ -11,17 +11,21 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a ``timestamp_ntz`` literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_to_ntz(epoch: Column | str) -> Column:
     """Epoch seconds as UTC wall-clock time without a zone."""
-    return F.timestamp_add("SECOND", F.col(epoch) if isinstance(epoch, str) else epoch, EPOCH_NTZ)
+    return F.timestamp_add("SECOND", F.col(epoch) if isinstance(epoch, str) else epoch, epoch_ntz())
 
 
 def ntz_to_epoch_ms(ts: Column | str) -> Column:
     """Milliseconds since 1970-01-01 UTC of a ``timestamp_ntz`` value."""
-    return F.timestamp_diff("MILLISECOND", EPOCH_NTZ, F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_diff("MILLISECOND", epoch_ntz(), F.col(ts) if isinstance(ts, str) else ts)
 
 
 def month_start(ts: Column | str) -> Column:

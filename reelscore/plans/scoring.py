@@ -225,8 +225,11 @@ def tag_rank_shift(
         F.avg(F.ln("decayed_n") * F.col("decayed_avg")).alias("decayed_score"),
     ).where(F.col("raw_score").isNotNull() & F.col("decayed_score").isNotNull())
     named = tag_ops.attach_tag_names(per_tag, inputs.dictionary(spark, folder))
-    rank_raw = F.row_number().over(Window.orderBy(F.desc("raw_score"), F.asc("tag_id")))
-    rank_dec = F.row_number().over(Window.orderBy(F.desc("decayed_score"), F.asc("tag_id")))
+    # Scores that are equal in exact arithmetic can differ in their last bits
+    # with the summation order; ranking on 9 decimals lets such ties fall to
+    # the tag id as intended.
+    rank_raw = F.row_number().over(Window.orderBy(F.desc(F.round("raw_score", 9)), F.asc("tag_id")))
+    rank_dec = F.row_number().over(Window.orderBy(F.desc(F.round("decayed_score", 9)), F.asc("tag_id")))
     ranked = named.withColumn("rank_raw", rank_raw).withColumn("rank_decayed", rank_dec)
     return ranked.select(
         "tag_id",
