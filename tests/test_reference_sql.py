@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from reelscore.plans import distributions, genres, hotness, ingest, profiling, scoring
+from reelscore.plans import distributions, genres, hotness, ingest, merges, profiling, scoring
 from reelscore.plans.reference_sql import reference_sql
+from reelscore.streaming import jobs as streaming
 from tests.compare import assert_same_rows, duck_views
 
 JOBS = {
@@ -32,6 +33,10 @@ JOBS = {
         "rating_vs_count")},
     **{name: getattr(hotness, name) for name in (
         "rating_hotness", "movie_hotness", "engagement_hotness", "movie_scorecard")},
+    **{name: getattr(merges, name) for name in (
+        "upsert_latest_ratings", "upsert_counter_snapshots", "incremental_item_stats")},
+    **{name: getattr(streaming, name) for name in (
+        "stream_ingest_ratings", "stream_item_stats", "stream_yearly_tag_counts", "stream_engagement_hotness")},
 }
 
 # Jobs whose row order is part of the result.
