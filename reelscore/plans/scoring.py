@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelscore.operators import categories as cat_ops
 from reelscore.operators import items as item_ops
 from reelscore.operators import tags as tag_ops
 from reelscore.operators.allocation import top_k
@@ -252,3 +253,44 @@ def tag_mean_vs_items(
     population = item_ops.with_popularity(stats).where(F.col("score").isNotNull()).select("score")
     placed = count_below(population, "score", ranking, "mean_score")
     return placed.select("tag_id", "tag_name", "mean_score", "pct_below", "z_score")
+
+
+def allocation_report(
+    spark: SparkSession,
+    folder: str,
+    threshold: float = 2.5,
+    n_categories: int = 18,
+    min_relevance: float = 0.5,
+    as_of_year: int = 2018,
+) -> DataFrame:
+    """The allocation job's whole output: tag and genre shares in one table.
+
+    The decayed item statistics are computed once and saved; both parts read
+    the saved table. Each part is also exported as a CSV report with a
+    header (one file each: a report has at most one row per tag or genre).
+    """
+    stats_path = output_path(spark, "analysis", f"item_stats_decayed_{as_of_year}")
+    write_parquet(inputs.decayed_item_stats(spark, folder, as_of_year), stats_path)
+    stats = read_parquet(spark, stats_path)
+    dictionary = inputs.dictionary(spark, folder)
+    pairs = tag_ops.pair_scores(inputs.labelled_relevance(spark, folder), stats, min_relevance)
+    tags = tag_ops.allocate_tags_reliable(pairs, dictionary, threshold)
+    members = cat_ops.category_members(stats, inputs.catalogue(spark, folder))
+    genres = cat_ops.allocate_categories(members, n_categories)
+    write_csv(tags, output_path(spark, "reports", "tag_allocation"), single_file=True)
+    write_csv(genres, output_path(spark, "reports", "category_allocation"), single_file=True)
+    tag_part = tags.select(
+        F.lit("tag").alias("kind"),
+        F.col("tag_id").alias("id"),
+        F.col("tag_name").alias("name"),
+        F.col("reliability").alias("score"),
+        "allocation",
+    )
+    genre_part = genres.select(
+        F.lit("category").alias("kind"),
+        F.lit(None).cast("bigint").alias("id"),
+        F.col("category").alias("name"),
+        F.col("mean_rating").alias("score"),
+        "allocation",
+    )
+    return tag_part.unionByName(genre_part)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelscore.plans import distributions, genres, hotness, ingest, merges, profiling, scoring
+from reelscore.plans import distributions, genres, hotness, ingest, merges, profiling, scoring, similarity
 from reelscore.plans.reference_sql import reference_sql
 from reelscore.streaming import jobs as streaming
 from tests.compare import assert_same_rows, duck_views
@@ -19,7 +19,7 @@ JOBS = {
         "top_movies_by_score", "support_filtered_stats", "decay_effect_per_movie", "tag_item_scores",
         "tag_ranking_raw", "tag_ranking_decayed", "tag_reliability", "tag_allocation_reliable",
         "tag_allocation_mean", "relevance_threshold_sweep", "allocation_threshold_sweep", "tag_rank_shift",
-        "tag_mean_vs_items")},
+        "tag_mean_vs_items", "allocation_report")},
     **{name: getattr(genres, name) for name in (
         "category_members", "category_member_ids", "category_allocation", "category_allocation_normalised",
         "category_totals", "category_mean_vs_items", "write_category_members", "read_category_slice")},
@@ -33,6 +33,7 @@ JOBS = {
         "rating_vs_count")},
     **{name: getattr(hotness, name) for name in (
         "rating_hotness", "movie_hotness", "engagement_hotness", "movie_scorecard")},
+    "similar_movies_genome": similarity.similar_movies_genome,
     **{name: getattr(merges, name) for name in (
         "upsert_latest_ratings", "upsert_counter_snapshots", "incremental_item_stats")},
     **{name: getattr(streaming, name) for name in (
@@ -42,6 +43,9 @@ JOBS = {
 # Jobs whose row order is part of the result.
 ORDERED = {"first_ratings_by_time", "top_movies_by_score", "rating_vs_count", "ratings_over_time"}
 
+# Jobs compared by a test of their own (ties within a tolerance may reorder).
+OWN_TEST = {"similar_movies_genome"}
+
 SQL = reference_sql()
 
 
@@ -49,7 +53,7 @@ def test_every_reference_sql_has_a_job():
     assert set(SQL) <= set(JOBS), sorted(set(SQL) - set(JOBS))
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("name", sorted(set(SQL) - OWN_TEST))
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
