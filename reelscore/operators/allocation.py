@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.scoring import excess_over
+from reelscore.operators.common import attach_row
 
 
-def total_of(df: DataFrame, column: str) -> Column:
-    """The sum of ``column`` over ``df`` as a scalar subquery.
+def share_of_total(df: DataFrame, value: str, out: str = "allocation") -> DataFrame:
+    """``out = value / sum(value) * 100``; NULL for every row when the sum is 0.
 
-    The total stays inside the plan: no action, no driver round trip, no join.
+    The total is a one-row aggregate of ``df`` attached to its rows, so it
+    stays in the plan: no action, no driver round trip, and the input of
+    ``df`` is computed once.
     """
-    return df.agg(F.sum(column)).scalar()
-
-
-def share_of_total(df: DataFrame, value: str, out: str = "allocation") -> DataFrame:
-    """``out = value / sum(value) * 100``; NULL for every row when the sum is 0."""
-    return df.withColumn(out, F.try_divide(F.col(value), total_of(df, value)) * F.lit(100.0))
+    total = df.agg(F.sum(value).alias("__total"))
+    shared = attach_row(df, total)
+    return shared.withColumn(out, F.try_divide(F.col(value), F.col("__total")) * F.lit(100.0)).drop("__total")
 
 
 def select_at_or_above(

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscore.operators.allocation import share_of_total
 from reelscore.schemas import STANDARD_GENRES
 
 
@@ -65,15 +66,13 @@ def allocate_categories(members: DataFrame, n_categories: int = 18, normalise: b
     to 100 (NULL when that total is 0). Ordered by share, largest first.
     """
     if normalise:
-        scores = category_scores(members.where(F.col("avg_rating").isNotNull()))
-        total = scores.agg(F.sum("mean_rating")).scalar()
-        alloc = F.try_divide(F.col("mean_rating"), total) * F.lit(100.0)
+        scores = share_of_total(category_scores(members.where(F.col("avg_rating").isNotNull())), "mean_rating")
     else:
         if n_categories < 1:
             raise ValueError("n_categories must be positive")
-        scores = category_scores(members)
         alloc = F.col("mean_rating") / F.lit(float(n_categories)) * F.lit(100.0)
-    return scores.withColumn("allocation", alloc).select(
+        scores = category_scores(members).withColumn("allocation", alloc)
+    return scores.select(
         "category", "mean_rating", "n_items", "allocation"
     ).orderBy(F.desc_nulls_last("allocation"), F.asc("category"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.time import month_start
 from reelscore.operators import distributions as dist
+from reelscore.operators.common import attach_row
 from reelscore.operators import items as item_ops
 from reelscore.operators import tags as tag_ops
 from reelscore.plans import inputs
@@ -109,10 +110,11 @@ def approx_heavy_movies(spark: SparkSession, folder: str, share: float = 0.001)
     """Movies drawing at least ``share`` of all valid ratings, with their counts.
 
     Counting per movie combines map-side, so even a movie with a third of all
-    ratings costs one partial row per task; the total is a scalar subquery.
+    ratings costs one partial row per task; the total is summed from the
+    per-movie counts, in the same plan.
     The counts are exact, which is within any error allowance.
     """
-    ratings = inputs.valid_ratings(spark, folder)
-    total = ratings.agg(F.count(F.lit(1))).scalar()
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_count"))
-    return counts.where(F.col("est_count") >= F.lit(float(share)) * total).orderBy(F.desc("est_count"), "movie_id")
+    counts = inputs.valid_ratings(spark, folder).groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_count"))
+    total = counts.agg(F.sum("est_count").alias("n_total"))
+    heavy = attach_row(counts, total).where(F.col("est_count") >= F.lit(float(share)) * F.col("n_total"))
+    return heavy.select("movie_id", "est_count").orderBy(F.desc("est_count"), "movie_id")
