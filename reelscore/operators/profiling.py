@@ -53,17 +53,33 @@ def first_by_time(df: DataFrame, n: int = 100, ts: str = "ts", keys: tuple = ("u
     return df.orderBy(F.asc(ts), *[F.asc(k) for k in keys]).limit(int(n))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.5, limit: int | None = 10000, seed: int = 0) -> DataFrame:
+def sample_rows(
+    df: DataFrame,
+    fraction: float = 0.5,
+    limit: int | None = 10000,
+    seed: int = 0,
+    key: str | list[str] | None = None,
+) -> DataFrame:
     """Bernoulli sample of ``fraction``, then at most ``limit`` of the sampled rows.
 
     Each row draws a seeded uniform number and is kept when it is below
     ``fraction``. The cap keeps the rows with the smallest draws (a
     distributed top-k), which is a uniform choice among the sampled rows and
     gives the same rows for the same seed and input.
+
+    With ``key`` the draw is a hash of the seed and the key columns instead of
+    a random number, so the sample is the same whatever the partitioning or
+    engine (rows with equal keys are kept or dropped together).
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    drawn = df.withColumn("_u", F.rand(int(seed))).where(F.col("_u") < F.lit(float(fraction)))
+    if key is None:
+        draw = F.rand(int(seed))
+    else:
+        keys = [key] if isinstance(key, str) else list(key)
+        text = F.concat_ws("\u0001", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys])
+        draw = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
+    drawn = df.withColumn("_u", draw).where(F.col("_u") < F.lit(float(fraction)))
     if limit is not None:
         drawn = drawn.orderBy("_u").limit(int(limit))
     return drawn.drop("_u")

@@ -4,6 +4,7 @@ from reelscore.sources.files import (
     read_csv,
     read_parquet,
     read_partition,
+    read_tag_dictionary_csv,
     write_by_category,
     write_csv,
     write_parquet,
@@ -15,6 +16,7 @@ __all__ = [
     "read_parquet",
     "read_partition",
     "read_raw",
+    "read_tag_dictionary_csv",
     "table_path",
     "write_by_category",
     "write_csv",

@@ -77,3 +77,24 @@ def write_by_category(df: DataFrame, path: str, column: str = "category") -> str
 def read_partition(spark: SparkSession, path: str, column: str, value: str) -> DataFrame:
     """Rows of one partition value; Catalyst prunes the other folders."""
     return spark.read.parquet(path).where(F.col(column) == F.lit(value))
+
+
+def read_tag_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Curated tag dictionary from a ``tag_id,tag`` CSV file with a header.
+
+    Bytes that are not valid UTF-8 become U+FFFD, ids that do not parse drop
+    out, and a line with one field gives a NULL name (ignored by the
+    dictionary builder). Returns ``(tag_id, tag)`` rows for
+    ``reelscore.operators.cleaning.tag_dictionary``.
+    """
+    raw = (
+        spark.read.schema(T.StructType([T.StructField("tag_id", T.StringType()), T.StructField("tag", T.StringType())]))
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .csv(path)
+    )
+    return raw.select(
+        F.col("tag_id").try_cast("bigint").alias("tag_id"),
+        F.make_valid_utf8(F.col("tag").cast("binary")).alias("tag"),
+    ).where(F.col("tag_id").isNotNull())
