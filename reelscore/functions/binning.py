@@ -24,10 +24,16 @@ def left_open_bin(value: Column | str, edges: Sequence[float]) -> Column:
     The result is the number of edges strictly below the value, so values at
     or below the lowest edge give 0 and values above the highest give
     ``len(edges)``; both are outside every bin. NULL gives 0.
+
+    The edges are a short parameter list, so the bin is a CASE chain over
+    literals, which stays inside whole-stage generated code.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    arr = F.array(*[F.lit(e) for e in check_edges(edges)])
-    return F.size(F.filter(arr, lambda e: e < v))
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    values = check_edges(edges)
+    expr = F.when(v.isNull() | (v <= F.lit(values[0])), F.lit(0))
+    for b, hi in enumerate(values[1:], start=1):
+        expr = expr.when(v <= F.lit(hi), F.lit(b))
+    return expr.otherwise(F.lit(len(values)))
 
 
 def bins_frame(spark: SparkSession, edges: Sequence[float], lo: str = "lo", hi: str = "hi") -> DataFrame:

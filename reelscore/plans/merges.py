@@ -2,8 +2,8 @@
 
 The input is split into batches by a hash of each whole row, so the split is
 repeatable and every row lands in exactly one batch; merging them one after
-another must give the same table as any other split. Each merge writes a new
-version of the target, which also cuts the lineage of the next merge.
+another must give the same table as any other split. Every merge writes the
+target, which also cuts the lineage of the next merge.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from reelscore.operators import merges
 from reelscore.plans import inputs
 from reelscore.session import output_path
 from reelscore.sources.files import read_parquet, write_parquet
+from reelscore.sources.keyed import merge_into, read_keyed
 from reelscore.sources.tables import read_raw
 
 
@@ -33,29 +34,30 @@ def split_batches(df: DataFrame, n_batches: int) -> list[DataFrame]:
     return [df.where(bucket == F.lit(i)) for i in range(int(n_batches))]
 
 
-def _merge_all(spark: SparkSession, empty: DataFrame, batches, merge, root: str) -> DataFrame:
-    target = empty
-    for i, batch in enumerate(batches):
-        path = f"{root}/v{i:05d}"
-        write_parquet(merge(target, batch), path)
-        target = read_parquet(spark, path)
-    return target
-
+def upsert_latest_ratings(
+    spark: SparkSession, folder: str, n_batches: int = 3, n_buckets: int = 16
+) -> DataFrame:
+    """Merge the valid ratings, in batches, into a table of each user's latest rating per movie.
 
-def upsert_latest_ratings(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
-    """Merge the valid ratings, in batches, into a table of each user's latest rating per movie."""
+    The target is bucketed by (user, movie); each merge rewrites only the
+    buckets its batch touches. Merging the same input again changes nothing.
+    """
     valid = inputs.valid_ratings(spark, folder)
-    root = output_path(spark, "merge", source_tag(folder), "latest_ratings")
-    empty = valid.limit(0)
-    return _merge_all(spark, empty, split_batches(valid, n_batches), merges.merge_latest_ratings, root)
+    path = output_path(spark, "merge", source_tag(folder), f"latest_ratings_{n_buckets}b")
+    for batch in split_batches(valid, n_batches):
+        merge_into(spark, path, batch, ("user_id", "movie_id"), merges.merge_latest_ratings, n_buckets)
+    return read_keyed(spark, path).select("user_id", "movie_id", "rating", "ts")
 
 
-def upsert_counter_snapshots(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
+def upsert_counter_snapshots(
+    spark: SparkSession, folder: str, n_batches: int = 3, n_buckets: int = 16
+) -> DataFrame:
     """Merge engagement counter readings, in batches, into a table of each movie's newest reading."""
     counters = read_raw(spark, folder, "movie_counters")
-    root = output_path(spark, "merge", source_tag(folder), "counter_snapshots")
-    empty = counters.limit(0)
-    return _merge_all(spark, empty, split_batches(counters, n_batches), merges.merge_newest_readings, root)
+    path = output_path(spark, "merge", source_tag(folder), f"counter_snapshots_{n_buckets}b")
+    for batch in split_batches(counters, n_batches):
+        merge_into(spark, path, batch, ("movie_id",), merges.merge_newest_readings, n_buckets)
+    return read_keyed(spark, path).select("movie_id", *merges.COUNTER_COLUMNS)
 
 
 def incremental_item_stats(

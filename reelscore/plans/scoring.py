@@ -156,8 +156,8 @@ def relevance_threshold_sweep(
     stats = inputs.decayed_item_stats(spark, folder, as_of_year)
     pairs = tag_ops.tag_item_scores(inputs.labelled_relevance(spark, folder), stats, levels[0])
     cut = F.array(*[F.lit(c) for c in levels])
-    expanded = pairs.select(
-        "tag_id", "score", F.explode(F.filter(cut, lambda c: c < F.col("relevance"))).alias("min_relevance")
+    expanded = pairs.select("tag_id", "score", "relevance", F.explode(cut).alias("min_relevance")).where(
+        F.col("min_relevance") < F.col("relevance")
     )
     return expanded.groupBy("min_relevance", "tag_id").agg(
         F.avg("score").alias("mean_score"), F.count("score").alias("n_items")
@@ -185,8 +185,8 @@ def allocation_threshold_sweep(
         "reliability", F.try_divide(F.col("mean_score"), F.col("sd_score"))
     )
     arr = F.array(*[F.lit(t) for t in levels])
-    kept = rel.select(
-        "tag_id", "reliability", F.explode(F.filter(arr, lambda t: t <= F.col("reliability"))).alias("threshold")
+    kept = rel.select("tag_id", "reliability", F.explode(arr).alias("threshold")).where(
+        F.col("threshold") <= F.col("reliability")
     ).withColumn("excess", (F.col("reliability") - F.col("threshold")) / F.col("threshold") * F.lit(100.0))
     per_level = kept.groupBy("threshold").agg(
         F.count(F.lit(1)).alias("n_tags"),
