@@ -108,7 +108,13 @@ def clean_items(raw: DataFrame, missing_year: int | None = None) -> DataFrame:
     release_year = F.when(year != F.lit(""), year.cast("int"))
     if missing_year is not None:
         release_year = F.coalesce(release_year, F.lit(int(missing_year)))
-    return raw.where(movie_reject_reason().isNull()).select(
+    keep = (
+        F.col("title").isNotNull()
+        & F.col("genres").isNotNull()
+        & (F.col("genres") != F.lit(""))
+        & ~F.col("title").rlike(YEAR_ONLY_TITLE)
+    )
+    return raw.where(keep).select(
         "movie_id",
         F.trim(F.regexp_replace("title", YEAR_IN_TITLE, "")).alias("title"),
         release_year.alias("release_year"),

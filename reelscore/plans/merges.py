@@ -18,8 +18,7 @@ from reelscore.functions.time import ntz_literal
 from reelscore.operators import merges
 from reelscore.plans import inputs
 from reelscore.session import output_path
-from reelscore.sources.files import read_parquet, write_parquet
-from reelscore.sources.keyed import merge_into, read_keyed
+from reelscore.sources.keyed import merge_into, read_keyed, write_keyed
 from reelscore.sources.tables import read_raw
 
 
@@ -65,34 +64,31 @@ def incremental_item_stats(
     folder: str,
     cutoff: str | _dt.datetime = "2017-01-01 00:00:00",
     as_of_year: int = 2018,
+    n_buckets: int = 16,
 ) -> DataFrame:
     """Build stored decayed item statistics from ratings before ``cutoff``, then
     merge the later ratings one calendar year at a time.
 
     The stored table keeps mergeable moments (counts, mean, sum of squared
-    deviations), so each merge touches only the new ratings and the stored
-    per-item rows. The table is written after every merge; the result equals
-    the decayed statistics computed over all ratings at once.
+    deviations) in hash buckets of the movie id, so each merge reads the new
+    ratings and rewrites only the buckets of the movies they touch. The
+    table is written after every merge; the result equals the decayed
+    statistics computed over all ratings at once. The stored table is
+    rebuilt from the cutoff on every run, since adding a batch twice would
+    count it twice.
     """
     valid = inputs.valid_ratings(spark, folder)
     items = inputs.catalogue(spark, folder)
-    root = output_path(spark, "merge", source_tag(folder), "item_moments")
+    path = output_path(spark, "merge", source_tag(folder), f"item_moments_{n_buckets}b")
     start = ntz_literal(cutoff)
-    base = merges.decayed_moments(valid.where(F.col("ts") < start), as_of_year)
-    path = f"{root}/v00000"
-    write_parquet(base, path)
-    stored = read_parquet(spark, path)
+    write_keyed(merges.decayed_moments(valid.where(F.col("ts") < start), as_of_year), path, ("movie_id",), n_buckets)
     later = valid.where(F.col("ts") >= start)
-    first_year = (
-        _dt.datetime.fromisoformat(str(cutoff)).year if not isinstance(cutoff, _dt.datetime) else cutoff.year
-    )
+    first_year = cutoff.year if isinstance(cutoff, _dt.datetime) else _dt.datetime.fromisoformat(str(cutoff)).year
     # One batch per year from the cutoff's year to the anchor year, then one
     # for everything after it.
     bounds = [F.year("ts") == F.lit(y) for y in range(first_year, as_of_year + 1)]
     bounds.append(F.year("ts") > F.lit(as_of_year))
-    for i, cond in enumerate(bounds, start=1):
+    for cond in bounds:
         batch = merges.decayed_moments(later.where(cond), as_of_year)
-        path = f"{root}/v{i:05d}"
-        write_parquet(merges.merge_moments(stored, batch), path)
-        stored = read_parquet(spark, path)
-    return merges.stats_from_moments(stored, items)
+        merge_into(spark, path, batch, ("movie_id",), merges.merge_moments, n_buckets)
+    return merges.stats_from_moments(read_keyed(spark, path), items)

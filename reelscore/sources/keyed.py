@@ -30,6 +30,27 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def write_keyed(df: DataFrame, path: str, keys: Sequence[str], n_buckets: int = 16) -> None:
+    """Write ``df`` (one row per key) as a new bucketed table, replacing earlier output."""
+    bucket = bucket_of(keys, n_buckets)
+    df.withColumn(BUCKET, bucket).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge where a batch row replaces the stored row of the same key.
+
+    Batches must hold at most one row per key (as aggregation updates do).
+    Re-applying a batch gives the same table.
+    """
+    key_cols = list(keys)
+
+    def merge(target: DataFrame, batch: DataFrame) -> DataFrame:
+        kept = target.join(batch.select(*key_cols), key_cols, "left_anti")
+        return kept.unionByName(batch.select(*target.columns))
+
+    return merge
+
+
 def stored_buckets(spark: SparkSession, path: str) -> set[int]:
     """Bucket numbers present in the table folder (from the folder names)."""
     jvm = spark.sparkContext._jvm

@@ -5,9 +5,11 @@ Each job runs until the files present at start are consumed
 the same checkpoint picks up only files it has not seen, so a stop at any
 point followed by a restart neither loses nor repeats rows.
 
-Running aggregates are kept in Spark's state store (complete output mode)
-and each micro-batch replaces the result table through ``foreachBatch``; a
-batch that is retried after a failure writes the same table again.
+Running aggregates are kept in Spark's state store. Per-item results use
+update output mode: each micro-batch emits only the items whose totals
+changed, and ``foreachBatch`` merges them into a table bucketed by item, so
+a micro-batch rewrites only the buckets it touches. A batch that is retried
+after a failure replaces the same rows with the same values.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from reelscore.plans.merges import source_tag
 from reelscore.schemas import DEFAULT_AS_OF
 from reelscore.session import output_path
 from reelscore.sources.files import read_parquet, write_parquet
+from reelscore.sources.keyed import merge_into, read_keyed, replace_by_key
 from reelscore.streaming.sources import read_stream
 
 
@@ -39,13 +42,25 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _replace_each_batch(df: DataFrame, checkpoint: str, finish) -> None:
-    """Run ``df`` in complete mode; every micro-batch hands its full result to ``finish``."""
+def _replace_each_batch(df: DataFrame, checkpoint: str, finish, mode: str = "complete") -> None:
+    """Run aggregate ``df``; every micro-batch hands its output rows to ``finish``.
+
+    The micro-batch output is cached while ``finish`` runs, since a merge
+    reads it more than once and the stateful step should run once per batch.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            finish(batch)
+        finally:
+            batch.unpersist()
+
     query = (
-        df.writeStream.outputMode("complete")
+        df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, batch_id: finish(batch))
+        .foreachBatch(run)
         .start()
     )
     _run(query)
@@ -70,7 +85,9 @@ def stream_ingest_ratings(spark: SparkSession, folder: str, max_files_per_trigge
     return read_parquet(spark, table)
 
 
-def stream_item_stats(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_item_stats(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1, n_buckets: int = 16
+) -> DataFrame:
     """Running plain mean and count of valid ratings per item, with titles.
 
     Ratings are aggregated by movie id in the state store; titles come from
@@ -86,10 +103,10 @@ def stream_item_stats(spark: SparkSession, folder: str, max_files_per_trigger: i
 
     def finish(batch: DataFrame) -> None:
         out = batch.join(items, "movie_id", "inner").select("movie_id", "title", "avg_rating", "n_ratings")
-        write_parquet(out, table)
+        merge_into(spark, table, out, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
 
-    _replace_each_batch(running, checkpoint, finish)
-    return read_parquet(spark, table)
+    _replace_each_batch(running, checkpoint, finish, "update")
+    return read_keyed(spark, table).select("movie_id", "title", "avg_rating", "n_ratings")
 
 
 def stream_yearly_tag_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -106,6 +123,7 @@ def stream_engagement_hotness(
     folder: str,
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
     max_files_per_trigger: int | None = 1,
+    n_buckets: int = 16,
 ) -> DataFrame:
     """Engagement hotness per movie from the newest counter reading seen so far.
 
@@ -118,10 +136,11 @@ def stream_engagement_hotness(
     newest = hot_ops.latest_reading(readings)
 
     def finish(batch: DataFrame) -> None:
-        write_parquet(hot_ops.engagement_hotness(batch, as_of), table)
+        out = hot_ops.engagement_hotness(batch, as_of)
+        merge_into(spark, table, out, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
 
-    _replace_each_batch(newest, checkpoint, finish)
-    return read_parquet(spark, table)
+    _replace_each_batch(newest, checkpoint, finish, "update")
+    return read_keyed(spark, table).select("movie_id", "snapshot_at", "weighted_count", "weeks", "hotness")
 
 
 def stream_monthly_ratings_watermarked(
