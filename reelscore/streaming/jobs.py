@@ -43,18 +43,10 @@ def _run(query) -> None:
 
 
 def _replace_each_batch(df: DataFrame, checkpoint: str, finish, mode: str = "complete") -> None:
-    """Run aggregate ``df``; every micro-batch hands its output rows to ``finish``.
-
-    The micro-batch output is cached while ``finish`` runs, since a merge
-    reads it more than once and the stateful step should run once per batch.
-    """
+    """Run aggregate ``df``; every micro-batch hands its output rows to ``finish``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            finish(batch)
-        finally:
-            batch.unpersist()
+        finish(batch)
 
     query = (
         df.writeStream.outputMode(mode)
