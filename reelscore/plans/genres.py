@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscore.operators import categories as cat_ops
+from reelscore.operators import items as item_ops
 from reelscore.operators.distributions import count_below
 from reelscore.plans import inputs
 from reelscore.schemas import STANDARD_GENRES
@@ -76,3 +77,40 @@ def read_category_slice(spark: SparkSession, folder: str, category: str = "Drama
     return read_partition(spark, path, "category", category).select(
         "movie_id", "title", "category", "avg_rating", "n_ratings", "sd_rating", "cv"
     )
+
+
+def genre_rank_shift(spark: SparkSession, folder: str, as_of_year: int = 2018) -> DataFrame:
+    """How far each standard genre moves in the ranking when ratings are weighted by recency.
+
+    Per genre, ``raw_mean`` is the unweighted mean of its rated members'
+    plain mean ratings and ``decayed_mean`` the same over their decayed
+    means (items rated only after the anchor year have none). Genres with
+    both means are ranked by each, largest first, ties by name; ``shift`` is
+    ``rank_raw - rank_decayed`` (positive: the genre rises under recency).
+    Plain and decayed item means come from one pass over the ratings; the
+    ranking windows see one row per genre.
+    """
+    both = item_ops.attach_titles(
+        item_ops.raw_and_decayed_stats(inputs.valid_ratings(spark, folder), as_of_year),
+        inputs.catalogue(spark, folder),
+    )
+    labels = inputs.catalogue(spark, folder).select(
+        "movie_id", F.explode(cat_ops.listed_genres()).alias("category")
+    )
+    per_genre = (
+        labels.join(both, "movie_id", "inner")
+        .groupBy("category")
+        .agg(F.avg("raw_avg").alias("raw_mean"), F.avg("decayed_avg").alias("decayed_mean"))
+        .where(F.col("raw_mean").isNotNull() & F.col("decayed_mean").isNotNull())
+    )
+    rank_raw = F.row_number().over(Window.orderBy(F.desc(F.round("raw_mean", 9)), F.asc("category")))
+    rank_dec = F.row_number().over(Window.orderBy(F.desc(F.round("decayed_mean", 9)), F.asc("category")))
+    ranked = per_genre.withColumn("rank_raw", rank_raw).withColumn("rank_decayed", rank_dec)
+    return ranked.select(
+        "category",
+        "raw_mean",
+        "decayed_mean",
+        "rank_raw",
+        "rank_decayed",
+        (F.col("rank_raw") - F.col("rank_decayed")).alias("shift"),
+    ).orderBy("rank_decayed")

@@ -22,7 +22,8 @@ JOBS = {
         "tag_mean_vs_items", "allocation_report")},
     **{name: getattr(genres, name) for name in (
         "category_members", "category_member_ids", "category_allocation", "category_allocation_normalised",
-        "category_totals", "category_mean_vs_items", "write_category_members", "read_category_slice")},
+        "category_totals", "category_mean_vs_items", "write_category_members", "read_category_slice",
+        "genre_rank_shift")},
     **{name: getattr(profiling, name) for name in (
         "earliest_rating_time", "yearly_tag_counts", "yearly_rating_counts", "ratings_over_time",
         "first_ratings_by_time", "movie_rating_frequency", "user_rating_frequency", "title_word_counts",
