@@ -4,9 +4,11 @@ Every movie must be compared with every other for an exact answer, but the
 pairs are never materialised as rows. Movies are hashed into blocks; each
 task receives two blocks (a cogroup keyed by the block pair), multiplies
 their normalised vectors as dense matrices in numpy and emits only each
-movie's best ``k`` partners within that block. A final window keeps the
-best ``k`` of each movie's ``n_blocks * k`` candidates. Task memory is two
-blocks of vectors, set by ``block_size``, whatever the number of movies.
+movie's best ``k`` partners within that block, for both blocks of the
+pair. A final window keeps the best ``k`` of each movie's ``n_blocks * k``
+candidates. Task memory is two blocks of dense vectors (``block_size``
+movies each; 10,000 movies by 1,128 tags is about 90 MB), whatever the
+number of movies.
 """
 
 from __future__ import annotations
@@ -61,33 +63,40 @@ def _dense(pdf: pd.DataFrame, index: dict) -> np.ndarray:
     return m
 
 
+def _top_k_rows(sims: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, k: int):
+    """Best ``k`` columns of each row (largest first, ties by smaller id), self excluded."""
+    out_m, out_o, out_s = [], [], []
+    for i, mid in enumerate(row_ids):
+        keep = col_ids != mid
+        ids = col_ids[keep]
+        vals = sims[i][keep]
+        order = np.lexsort((ids, -vals))[:k]
+        out_m.append(np.full(len(order), mid, dtype=np.int64))
+        out_o.append(ids[order])
+        out_s.append(vals[order])
+    return out_m, out_o, out_s
+
+
 def _block_top_k(k: int):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"movie_id": [], "other_movie_id": [], "similarity": []})
-        tags = np.unique(np.concatenate([np.concatenate(left["tags"].to_numpy()), np.concatenate(right["tags"].to_numpy())]))
+        tags = np.unique(
+            np.concatenate([np.concatenate(left["tags"].to_numpy()), np.concatenate(right["tags"].to_numpy())])
+        )
         index = {int(t): j for j, t in enumerate(tags)}
         a = _dense(left, index)
         b = _dense(right, index)
         sims = a @ b.T
         left_ids = left["movie_id"].to_numpy(dtype=np.int64)
         right_ids = right["movie_id"].to_numpy(dtype=np.int64)
-        out_m, out_o, out_s = [], [], []
-        for i, mid in enumerate(left_ids):
-            row = sims[i]
-            keep = right_ids != mid
-            ids = right_ids[keep]
-            vals = row[keep]
-            order = np.lexsort((ids, -vals))[:k]
-            out_m.append(np.full(len(order), mid, dtype=np.int64))
-            out_o.append(ids[order])
-            out_s.append(vals[order])
+        m, o, v = _top_k_rows(sims, left_ids, right_ids, k)
+        if key[0] != key[1]:
+            # The same product serves the other direction of an off-diagonal block pair.
+            m2, o2, v2 = _top_k_rows(sims.T, right_ids, left_ids, k)
+            m, o, v = m + m2, o + o2, v + v2
         return pd.DataFrame(
-            {
-                "movie_id": np.concatenate(out_m),
-                "other_movie_id": np.concatenate(out_o),
-                "similarity": np.concatenate(out_s),
-            }
+            {"movie_id": np.concatenate(m), "other_movie_id": np.concatenate(o), "similarity": np.concatenate(v)}
         )
 
     return run
@@ -97,22 +106,25 @@ def similar_movies(vectors: DataFrame, k: int = 10, n_blocks: int = 1) -> DataFr
     """Each movie's ``k`` most similar other movies, ranked 1..k.
 
     Ties go to the smaller other movie id. ``n_blocks`` splits the movies
-    into that many hash blocks; every pair of blocks is one task.
+    into that many hash blocks; every unordered pair of blocks is one task,
+    whose single matrix product serves both directions.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     nb = max(1, int(n_blocks))
     block = F.pmod(F.xxhash64("movie_id"), F.lit(nb)).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
-    left = vectors.withColumn("bl", block).withColumn("br", others)
-    # Fresh column identities for the second side of the self-cogroup.
-    right = vectors.toDF(*vectors.columns).withColumn("br", block).withColumn("bl", others)
     cols = ["movie_id", "tags", "vals"]
+    # Block b meets blocks b..nb-1 as the left side and blocks 0..b as the right side.
+    left = vectors.withColumn("bl", block).withColumn("br", F.explode(F.sequence(F.col("bl"), F.lit(nb - 1))))
+    # Fresh column identities for the second side of the self-cogroup.
+    right = vectors.toDF(*vectors.columns).withColumn("br", block)
+    right = right.withColumn("bl", F.explode(F.sequence(F.lit(0), F.col("br"))))
+    fn = _block_top_k(k)
     candidates = (
         left.select("bl", "br", *cols)
         .groupBy("bl", "br")
         .cogroup(right.select("bl", "br", *cols).groupBy("bl", "br"))
-        .applyInPandas(lambda l, r: _block_top_k(k)(l[cols], r[cols]), PAIR_SCHEMA)
+        .applyInPandas(lambda key, l, r: fn(key, l[cols], r[cols]), PAIR_SCHEMA)
     )
     # At most n_blocks * k candidates per movie reach this window.
     w = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.asc("other_movie_id"))
@@ -120,6 +132,6 @@ def similar_movies(vectors: DataFrame, k: int = 10, n_blocks: int = 1) -> DataFr
     return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"), "other_movie_id", "similarity")
 
 
-def blocks_for(n_movies: int, block_size: int = 2000) -> int:
+def blocks_for(n_movies: int, block_size: int = 10000) -> int:
     """Number of hash blocks so that each holds about ``block_size`` movies."""
     return max(1, math.ceil(n_movies / max(1, block_size)))

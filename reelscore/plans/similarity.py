@@ -9,7 +9,7 @@ from reelscore.plans import inputs
 from reelscore.sources.tables import read_raw
 
 
-def similar_movies_genome(spark: SparkSession, folder: str, k: int = 10, block_size: int = 2000) -> DataFrame:
+def similar_movies_genome(spark: SparkSession, folder: str, k: int = 10, block_size: int = 10000) -> DataFrame:
     """For each movie with tag relevances, its ``k`` most similar others by cosine.
 
     The number of movies with vectors is counted first (one small job) to
