@@ -16,7 +16,7 @@ def earliest_rating_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned user tags per calendar year (the exploration job counts tags, not ratings)."""
+    """Cleaned user tags per calendar year (tags, not ratings; see ``yearly_rating_counts`` for those)."""
     return prof.yearly_counts(inputs.user_tags(spark, folder), "tag", "n_tags")
 
 

@@ -86,7 +86,7 @@ def stream_item_stats(
     the static items table when each batch's result is written, so unknown
     ids drop out exactly as in the batch statistics.
     """
-    table, checkpoint = _locations(spark, folder, "item_stats")
+    table, checkpoint = _locations(spark, folder, f"item_stats_{n_buckets}b")
     cleaned = cleaning.clean_ratings(read_stream(spark, folder, "ratings", max_files_per_trigger))
     running = cleaned.groupBy("movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")
@@ -123,7 +123,7 @@ def stream_engagement_hotness(
     time, so a late older reading never replaces a newer one and repeats
     change nothing.
     """
-    table, checkpoint = _locations(spark, folder, "engagement_hotness")
+    table, checkpoint = _locations(spark, folder, f"engagement_hotness_{n_buckets}b")
     readings = read_stream(spark, folder, "movie_counters", max_files_per_trigger)
     newest = hot_ops.latest_reading(readings)
 
