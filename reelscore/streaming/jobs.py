@@ -58,7 +58,7 @@ def _replace_each_batch(df: DataFrame, checkpoint: str, finish, mode: str = "com
     _run(query)
 
 
-def stream_ingest_ratings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_ingest_ratings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Clean ratings as they arrive and append them to the ratings table.
 
     The file sink records committed batches in its own log, so with the
@@ -78,7 +78,7 @@ def stream_ingest_ratings(spark: SparkSession, folder: str, max_files_per_trigge
 
 
 def stream_item_stats(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1, n_buckets: int = 16
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1000, n_buckets: int = 16
 ) -> DataFrame:
     """Running plain mean and count of valid ratings per item, with titles.
 
@@ -101,7 +101,7 @@ def stream_item_stats(
     return read_keyed(spark, table).select("movie_id", "title", "avg_rating", "n_ratings")
 
 
-def stream_yearly_tag_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_yearly_tag_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Running count of cleaned user tags per UTC calendar year."""
     table, checkpoint = _locations(spark, folder, "yearly_tag_counts")
     cleaned = cleaning.clean_user_tags(read_stream(spark, folder, "user_tags", max_files_per_trigger))
@@ -114,7 +114,7 @@ def stream_engagement_hotness(
     spark: SparkSession,
     folder: str,
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
     n_buckets: int = 16,
 ) -> DataFrame:
     """Engagement hotness per movie from the newest counter reading seen so far.
@@ -136,7 +136,7 @@ def stream_engagement_hotness(
 
 
 def stream_monthly_ratings_watermarked(
-    spark: SparkSession, folder: str, delay: str = "60 days", max_files_per_trigger: int | None = 1
+    spark: SparkSession, folder: str, delay: str = "60 days", max_files_per_trigger: int | None = 1000
 ) -> DataFrame:
     """Monthly counts of valid ratings with an event-time watermark.
 

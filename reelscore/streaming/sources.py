@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscore.schemas import RAW_SCHEMAS
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream the files of raw table ``name`` in ``folder`` with its declared schema.
 
     Files named ``name.parquet`` (or ``name*.parquet`` as more arrive) are
