@@ -103,10 +103,16 @@ def test_watermarked_counts_never_exceed_true_counts(spark, sf0001, parted):
     spark.conf.set("reelscore.output.dir", tempfile.mkdtemp(prefix="stream-out-"))
     from reelscore.plans import profiling
 
-    got = {r.period: r.n_ratings for r in jobs.stream_monthly_ratings_watermarked(spark, parted).collect()}
+    # One file per micro-batch: every file spans all years (the file is ordered
+    # by user), so after the first batch the watermark makes older months late.
+    got = {
+        r.period: r.n_ratings
+        for r in jobs.stream_monthly_ratings_watermarked(spark, parted, max_files_per_trigger=1).collect()
+    }
     true = {r.period: r.n_ratings for r in profiling.ratings_over_time(spark, sf0001).collect()}
     assert got and set(got) <= set(true)
     assert all(got[p] <= true[p] for p in got)
+    assert sum(got.values()) < sum(true.values())
 
 
 def test_latest_ratings_merge_is_split_and_order_invariant(spark, sf0001):
