@@ -35,8 +35,13 @@ def excess_over(value: Column | str, threshold: float) -> Column:
 
 
 def rounded_weeks(days: Column | str) -> Column:
-    """Whole weeks in a day count, rounded to the nearest integer."""
-    return F.round(_col(days) / F.lit(7.0)).cast("bigint")
+    """Whole weeks in an integer day count, rounded to the nearest integer.
+
+    ``days / 7`` never ends in exactly one half for whole days, so rounding
+    is ``floor((2 days + 7) / 14)``: plain arithmetic in generated code rather
+    than a decimal rounding per row.
+    """
+    return F.floor((F.lit(2) * _col(days) + F.lit(7)) / F.lit(14.0)).cast("bigint")
 
 
 def hotness_decay(weeks: Column | str) -> Column:

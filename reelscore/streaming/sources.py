@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscore.schemas import RAW_SCHEMAS
+from reelscore.sources.tables import table_path
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream the files of raw table ``name`` in ``folder`` with its declared schema.
 
-    Files named ``name.parquet`` (or ``name*.parquet`` as more arrive) are
-    picked up in modification order; each micro-batch takes at most
-    ``max_files_per_trigger`` new files.
+    A table stored as a folder (``name.parquet/`` with part files) is
+    streamed as that folder; otherwise the files named ``name*.parquet`` in
+    ``folder`` are. Files are picked up in modification order; each
+    micro-batch takes at most ``max_files_per_trigger`` new files.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
