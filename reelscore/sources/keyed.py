@@ -78,9 +78,10 @@ def merge_into(
 
     ``merge`` must combine rows per key. The list of touched buckets is at
     most ``n_buckets`` integers. A table keeps the bucket count it was
-    created with; every merge must pass the same one. Choose ``n_buckets`` so that a bucket holds
-    a few hundred megabytes (thousands of buckets for a very large table);
-    small incremental batches then rewrite only a small share of the table.
+    created with; every merge must pass the same one. Choose ``n_buckets``
+    so that a bucket holds a few hundred megabytes (thousands of buckets for
+    a very large table); small incremental batches then rewrite only a small
+    share of the table.
     """
     existing = stored_buckets(spark, path)
     if existing and max(existing) >= n_buckets:
