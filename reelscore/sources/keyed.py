@@ -52,17 +52,16 @@ def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], Data
 
 
 def stored_buckets(spark: SparkSession, path: str) -> set[int]:
-    """Bucket numbers present in the table folder (from the folder names)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    """Bucket numbers present in the table (from its file paths)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
         return set()
     out = set()
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BUCKET}="):
-            out.add(int(name.split("=", 1)[1]))
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith(f"{BUCKET}="):
+                out.add(int(part.split("=", 1)[1]))
     return out
 
 

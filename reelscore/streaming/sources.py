@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscore.schemas import RAW_SCHEMAS
@@ -9,10 +10,13 @@ from reelscore.sources.tables import table_path
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    """Whether the table at ``path`` is a folder of files rather than one file."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return False
+    base = path.rstrip("/").split("://")[-1].lstrip("/")
+    return any(f.split("://")[-1].lstrip("/").rstrip("/") != base for f in files)
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
