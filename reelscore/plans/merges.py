@@ -18,7 +18,7 @@ from reelscore.functions.time import ntz_literal
 from reelscore.operators import merges
 from reelscore.plans import inputs
 from reelscore.session import output_path
-from reelscore.sources.keyed import merge_into, read_keyed, write_keyed
+from reelscore.sources.keyed import merge_into, read_keyed, reduce_into, write_keyed
 from reelscore.sources.tables import read_raw
 
 
@@ -44,7 +44,7 @@ def upsert_latest_ratings(
     valid = inputs.valid_ratings(spark, folder)
     path = output_path(spark, "merge", source_tag(folder), f"latest_ratings_{n_buckets}b")
     for batch in split_batches(valid, n_batches):
-        merge_into(spark, path, batch, ("user_id", "movie_id"), merges.merge_latest_ratings, n_buckets)
+        reduce_into(spark, path, batch, ("user_id", "movie_id"), merges.latest_ratings, n_buckets)
     return read_keyed(spark, path).select("user_id", "movie_id", "rating", "ts")
 
 
@@ -55,7 +55,7 @@ def upsert_counter_snapshots(
     counters = read_raw(spark, folder, "movie_counters")
     path = output_path(spark, "merge", source_tag(folder), f"counter_snapshots_{n_buckets}b")
     for batch in split_batches(counters, n_batches):
-        merge_into(spark, path, batch, ("movie_id",), merges.merge_newest_readings, n_buckets)
+        reduce_into(spark, path, batch, ("movie_id",), merges.newest_readings, n_buckets)
     return read_keyed(spark, path).select("movie_id", *merges.COUNTER_COLUMNS)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
+NEW = "__new"
 
 
 def bucket_of(keys: Sequence[str], n_buckets: int):
@@ -36,19 +37,58 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str], n_buckets: int =
     df.withColumn(BUCKET, bucket).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
-def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge where a batch row replaces the stored row of the same key.
+def replace_by_key(keys: Sequence[str]) -> Callable[..., DataFrame]:
+    """A reducer for :func:`reduce_into` where a batch row replaces the stored row of its key.
 
     Batches must hold at most one row per key (as aggregation updates do).
     Re-applying a batch gives the same table.
     """
     key_cols = list(keys)
 
-    def merge(target: DataFrame, batch: DataFrame) -> DataFrame:
-        kept = target.join(batch.select(*key_cols), key_cols, "left_anti")
-        return kept.unionByName(batch.select(*target.columns))
+    def reduce(rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*key_cols, *extra_keys, NEW)]
+        best = F.max(F.struct(F.col(NEW), *[F.col(c) for c in values])).alias("r")
+        return rows.groupBy(*extra_keys, *key_cols).agg(best).select(
+            *extra_keys, *key_cols, *[F.col(f"r.{c}").alias(c) for c in values]
+        )
 
-    return merge
+    return reduce
+
+
+def reduce_into(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[..., DataFrame],
+    n_buckets: int = 16,
+) -> None:
+    """Merge ``batch`` into the bucketed table at ``path`` by reducing rows per key.
+
+    ``reduce(rows, extra_keys)`` keeps one row per key of ``rows`` (stored
+    and new rows together, new ones marked by a ``__new`` column of 1) and
+    must carry ``extra_keys`` through its grouping. Stored and new rows are
+    clustered by bucket once; grouping by (bucket, key) reuses that
+    clustering, so a merge costs one shuffle, and the write finds each
+    bucket in one task.
+    """
+    touched = _touched_buckets(spark, path, batch, keys, n_buckets)
+    if not touched:
+        return
+    bucket = bucket_of(keys, n_buckets)
+    new_rows = batch.withColumn(BUCKET, bucket).withColumn(NEW, F.lit(1))
+    stored = read_keyed(spark, path)
+    if stored is None:
+        rows = new_rows
+        writer_mode = {}
+    else:
+        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).withColumn(NEW, F.lit(0))
+        rows = old.unionByName(new_rows.select(*old.columns))
+        writer_mode = {"partitionOverwriteMode": "dynamic"}
+    merged = reduce(rows.repartition(BUCKET), (BUCKET,))
+    if NEW in merged.columns:
+        merged = merged.drop(NEW)
+    merged.write.mode("overwrite").options(**writer_mode).partitionBy(BUCKET).parquet(path)
 
 
 def stored_buckets(spark: SparkSession, path: str) -> set[int]:
@@ -65,6 +105,14 @@ def stored_buckets(spark: SparkSession, path: str) -> set[int]:
     return out
 
 
+def _touched_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], n_buckets: int) -> list[int]:
+    existing = stored_buckets(spark, path)
+    if existing and max(existing) >= n_buckets:
+        raise ValueError(f"{path} was built with more than {n_buckets} buckets; merge with its own bucket count")
+    bucket = bucket_of(keys, n_buckets)
+    return [r[0] for r in batch.select(bucket.alias(BUCKET)).distinct().collect()]
+
+
 def merge_into(
     spark: SparkSession,
     path: str,
@@ -82,13 +130,10 @@ def merge_into(
     a very large table); small incremental batches then rewrite only a small
     share of the table.
     """
-    existing = stored_buckets(spark, path)
-    if existing and max(existing) >= n_buckets:
-        raise ValueError(f"{path} was built with more than {n_buckets} buckets; merge with its own bucket count")
-    bucket = bucket_of(keys, n_buckets)
-    touched = [r[0] for r in batch.select(bucket.alias(BUCKET)).distinct().collect()]
+    touched = _touched_buckets(spark, path, batch, keys, n_buckets)
     if not touched:
         return
+    bucket = bucket_of(keys, n_buckets)
     if read_keyed(spark, path) is None:
         first = merge(batch.limit(0), batch).withColumn(BUCKET, bucket)
         # One row per key after the merge, so clustering by bucket cannot

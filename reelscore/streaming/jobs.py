@@ -27,7 +27,7 @@ from reelscore.plans.merges import source_tag
 from reelscore.schemas import DEFAULT_AS_OF
 from reelscore.session import output_path
 from reelscore.sources.files import read_parquet, write_parquet
-from reelscore.sources.keyed import merge_into, read_keyed, replace_by_key
+from reelscore.sources.keyed import read_keyed, reduce_into, replace_by_key
 from reelscore.streaming.sources import read_stream
 
 
@@ -95,7 +95,7 @@ def stream_item_stats(
 
     def finish(batch: DataFrame) -> None:
         out = batch.join(items, "movie_id", "inner").select("movie_id", "title", "avg_rating", "n_ratings")
-        merge_into(spark, table, out, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
+        reduce_into(spark, table, out, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
 
     _replace_each_batch(running, checkpoint, finish, "update")
     return read_keyed(spark, table).select("movie_id", "title", "avg_rating", "n_ratings")
@@ -129,7 +129,7 @@ def stream_engagement_hotness(
 
     def finish(batch: DataFrame) -> None:
         out = hot_ops.engagement_hotness(batch, as_of)
-        merge_into(spark, table, out, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
+        reduce_into(spark, table, out, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
 
     _replace_each_batch(newest, checkpoint, finish, "update")
     return read_keyed(spark, table).select("movie_id", "snapshot_at", "weighted_count", "weeks", "hotness")
