@@ -89,15 +89,30 @@ def approx_avg_rating_deciles(spark: SparkSession, folder: str, accuracy: int =
     return dist.approx_quantiles(inputs.raw_item_stats(spark, folder), "avg_rating", ps, accuracy)
 
 
-def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per movie (HyperLogLog++, relative error about ``rsd``)."""
-    return inputs.valid_ratings(spark, folder).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users")
-    )
+def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float | None = None) -> DataFrame:
+    """Distinct users per movie.
+
+    By default the count is exact: Spark deduplicates (movie, user) pairs in a
+    first aggregation (a movie holding a large share of ratings is spread by
+    user there) and counts per movie in a second, with no per-movie buffer.
+    A sketch keeps kilobytes of registers for every group, which costs more
+    than it saves when there are very many movies with few raters each. Give
+    ``rsd`` to use HyperLogLog++ with that relative error instead.
+    """
+    ratings = inputs.valid_ratings(spark, folder)
+    if rsd is None:
+        count = F.count_distinct("user_id")
+    else:
+        count = F.approx_count_distinct("user_id", rsd)
+    return ratings.groupBy("movie_id").agg(count.alias("approx_users"))
 
 
 def approx_monthly_active_users(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct raters per calendar month."""
+    """Approximate distinct raters per calendar month (HyperLogLog++).
+
+    Few groups with very many users each: a mergeable sketch per month keeps
+    memory fixed where an exact count would shuffle every (month, user) pair.
+    """
     return (
         inputs.valid_ratings(spark, folder)
         .groupBy(month_start("ts").alias("period"))

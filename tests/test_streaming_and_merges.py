@@ -181,9 +181,19 @@ def test_sample_is_a_seeded_bounded_submultiset(spark, sf001):
 def test_sketches_within_bounds(spark, odd):
     valid = inputs.valid_ratings(spark, odd)
     exact = {r.movie_id: r.u for r in valid.groupBy("movie_id").agg(F.count_distinct("user_id").alias("u")).collect()}
-    approx = {r.movie_id: r.approx_users for r in distributions.approx_distinct_raters(spark, odd).collect()}
-    assert approx.keys() == exact.keys()
-    assert all(abs(approx[k] - v) <= 0.05 * v + 2 for k, v in exact.items())
+    for rsd in (None, 0.01):
+        approx = {
+            r.movie_id: r.approx_users for r in distributions.approx_distinct_raters(spark, odd, rsd).collect()
+        }
+        assert approx.keys() == exact.keys()
+        assert all(abs(approx[k] - v) <= 0.05 * v + 2 for k, v in exact.items())
+    from reelscore.functions.time import month_start
+
+    months = valid.groupBy(month_start("ts").alias("period")).agg(F.count_distinct("user_id").alias("u"))
+    exact_months = {r.period: r.u for r in months.collect()}
+    approx_months = {r.period: r.approx_users for r in distributions.approx_monthly_active_users(spark, odd).collect()}
+    assert approx_months.keys() == exact_months.keys()
+    assert all(abs(approx_months[k] - v) <= 0.05 * v + 2 for k, v in exact_months.items())
     counts = {r.movie_id: r.c for r in valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c")).collect()}
     total = sum(counts.values())
     heavy = {r.movie_id: r.est_count for r in distributions.approx_heavy_movies(spark, odd).collect()}
