@@ -18,7 +18,8 @@ from reelscore.functions.time import ntz_literal
 from reelscore.operators import merges
 from reelscore.plans import inputs
 from reelscore.session import output_path
-from reelscore.sources.keyed import merge_into, read_keyed, reduce_into, write_keyed
+from reelscore.sources.files import read_parquet, write_parquet
+from reelscore.sources.keyed import read_keyed, reduce_into, write_keyed
 from reelscore.sources.tables import read_raw
 
 
@@ -70,25 +71,34 @@ def incremental_item_stats(
     merge the later ratings one calendar year at a time.
 
     The stored table keeps mergeable moments (counts, mean, sum of squared
-    deviations) in hash buckets of the movie id, so each merge reads the new
-    ratings and rewrites only the buckets of the movies they touch. The
-    table is written after every merge; the result equals the decayed
-    statistics computed over all ratings at once. The stored table is
-    rebuilt from the cutoff on every run, since adding a batch twice would
-    count it twice.
+    deviations) in hash buckets of the movie id, so each merge rewrites only
+    the buckets of the movies its batch touches. The batches' own per-item
+    moments come from a single pass over the ratings. The table is written
+    after every merge; the result equals the decayed statistics computed over
+    all ratings at once. The stored table is rebuilt from the cutoff on every
+    run, since adding a batch twice would count it twice.
     """
     valid = inputs.valid_ratings(spark, folder)
     items = inputs.catalogue(spark, folder)
-    path = output_path(spark, "merge", source_tag(folder), f"item_moments_{n_buckets}b")
+    root = output_path(spark, "merge", source_tag(folder))
+    path = f"{root}/item_moments_{n_buckets}b"
     start = ntz_literal(cutoff)
-    write_keyed(merges.decayed_moments(valid.where(F.col("ts") < start), as_of_year), path, ("movie_id",), n_buckets)
-    later = valid.where(F.col("ts") >= start)
     first_year = cutoff.year if isinstance(cutoff, _dt.datetime) else _dt.datetime.fromisoformat(str(cutoff)).year
-    # One batch per year from the cutoff's year to the anchor year, then one
-    # for everything after it.
-    bounds = [F.year("ts") == F.lit(y) for y in range(first_year, as_of_year + 1)]
-    bounds.append(F.year("ts") > F.lit(as_of_year))
-    for cond in bounds:
-        batch = merges.decayed_moments(later.where(cond), as_of_year)
-        merge_into(spark, path, batch, ("movie_id",), merges.merge_moments, n_buckets)
+    # Batch 0 is everything before the cutoff; then one batch per year up to
+    # the anchor year, and one for everything after it.
+    last = max(as_of_year - first_year + 2, 1)
+    label = (
+        F.when(F.col("ts") < start, F.lit(0))
+        .when(F.year("ts") > F.lit(as_of_year), F.lit(last))
+        .otherwise(F.year("ts") - F.lit(first_year - 1))
+    )
+    # One pass over the ratings gives every batch's per-item moments; the
+    # merges then read their slice of this small table.
+    staged = f"{root}/item_moment_batches"
+    write_parquet(merges.decayed_moments(valid.withColumn("batch", label), as_of_year, ("batch",)), staged)
+    batches = read_parquet(spark, staged)
+    write_keyed(batches.where(F.col("batch") == 0).drop("batch"), path, ("movie_id",), n_buckets)
+    for i in range(1, last + 1):
+        batch = batches.where(F.col("batch") == i).drop("batch")
+        reduce_into(spark, path, batch, ("movie_id",), merges.combine_moments, n_buckets)
     return merges.stats_from_moments(read_keyed(spark, path), items)

@@ -204,3 +204,19 @@ def test_sketches_within_bounds(spark, odd):
         below = sum(v < row.value for v in values) / len(values)
         at_or_below = sum(v <= row.value for v in values) / len(values)
         assert below <= row.p + 0.01 and at_or_below >= row.p - 0.01
+
+
+def test_moment_reducer_equals_join_merge(spark, sf0001):
+    valid = inputs.valid_ratings(spark, sf0001)
+    old_part, new_part = split_batches(valid, 2)
+    stored = merge_ops.decayed_moments(old_part)
+    batch = merge_ops.decayed_moments(new_part)
+    joined = {r.movie_id: r for r in merge_ops.merge_moments(stored, batch).collect()}
+    rows = stored.withColumn("__new", F.lit(0)).unionByName(batch.withColumn("__new", F.lit(1)))
+    reduced = {r.movie_id: r for r in merge_ops.combine_moments(rows).collect()}
+    assert joined.keys() == reduced.keys()
+    for k, j in joined.items():
+        r = reduced[k]
+        assert (r.n_valid, r.n) == (j.n_valid, j.n)
+        for c in ("mean", "m2"):
+            assert (r[c] is None and j[c] is None) or math.isclose(r[c], j[c], rel_tol=1e-12, abs_tol=1e-12)
