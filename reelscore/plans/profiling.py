@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscore.functions.time import month_start
 from reelscore.operators import profiling as prof
 from reelscore.plans import inputs
 from reelscore.sources.tables import read_raw
@@ -75,3 +76,22 @@ def user_tag_frequency(spark: SparkSession, folder: str) -> DataFrame:
         )
         .orderBy(F.desc("n_uses"), F.asc("tag"))
     )
+
+
+def user_tag_trends(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    """Monthly use counts of the ``top_n`` most used cleaned tags.
+
+    Tags are ranked by total uses (ties by tag); the top list, at most
+    ``top_n`` rows, is broadcast to filter the tags before the monthly count.
+    One row per (tag, month) with at least one use, in tag then time order.
+    """
+    if top_n < 1:
+        raise ValueError("top_n must be at least 1")
+    tags = inputs.user_tags(spark, folder)
+    top = prof.key_frequency(tags, "tag", "n_total").limit(int(top_n)).select("tag")
+    monthly = tags.join(F.broadcast(top), "tag", "left_semi")
+    return (
+        monthly.groupBy("tag", month_start("ts").alias("period"))
+        .agg(F.count(F.lit(1)).alias("n_uses"))
+        .orderBy("tag", "period")
+    )

@@ -27,7 +27,7 @@ JOBS = {
     **{name: getattr(profiling, name) for name in (
         "earliest_rating_time", "yearly_tag_counts", "yearly_rating_counts", "ratings_over_time",
         "first_ratings_by_time", "movie_rating_frequency", "user_rating_frequency", "title_word_counts",
-        "user_tag_frequency")},
+        "user_tag_frequency", "user_tag_trends")},
     **{name: getattr(distributions, name) for name in (
         "hist_rating_counts", "hist_avg_ratings", "hist_ratings", "hist_popularity_scores",
         "mean_rating_by_count_bin", "hist_equal_width", "rating_density", "rating_count_box_stats",
