@@ -72,16 +72,16 @@ def reduce_into(
     clustering, so a merge costs one shuffle, and the write finds each
     bucket in one task.
     """
-    touched = _touched_buckets(spark, path, batch, keys, n_buckets)
-    if not touched:
-        return
     bucket = bucket_of(keys, n_buckets)
     new_rows = batch.withColumn(BUCKET, bucket).withColumn(NEW, F.lit(1))
-    stored = read_keyed(spark, path)
-    if stored is None:
+    if read_keyed(spark, path) is None:
+        # No table yet: the batch alone makes it, no bucket list needed.
         rows = new_rows
         writer_mode = {}
     else:
+        touched = _touched_buckets(spark, path, batch, keys, n_buckets)
+        if not touched:
+            return
         old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).withColumn(NEW, F.lit(0))
         rows = old.unionByName(new_rows.select(*old.columns))
         writer_mode = {"partitionOverwriteMode": "dynamic"}
