@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "reelscore.output.dir"
+OUTPUT_DIR_CONF = "spark.reelscore.output.dir"
 
 # Settings recommended for large runs; ``build_session`` applies them and
 # the README explains each one.
@@ -51,7 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Root folder of the tables that jobs write.
 
-    ``reelscore.output.dir`` wins when set; otherwise tables go to a
+    ``spark.reelscore.output.dir`` wins when set; otherwise tables go to a
     ``reelscore`` folder inside the shared checkpoint folder.
     """
     value = spark.conf.get(OUTPUT_DIR_CONF, None)

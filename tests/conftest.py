@@ -29,13 +29,13 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("reelscore.output.dir", os.path.join(scratch, "out"))
+        .config("spark.reelscore.output.dir", os.path.join(scratch, "out"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    session.conf.set("reelscore.output.dir", os.path.join(scratch, "out"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    session.conf.set("spark.reelscore.output.dir", os.path.join(scratch, "out"))
     yield session
 
 

@@ -52,7 +52,7 @@ def _rows(df, cols):
 
 
 def test_stream_ingest_restarts_without_loss_or_repeats(spark, sf0001, parted):
-    spark.conf.set("reelscore.output.dir", tempfile.mkdtemp(prefix="stream-out-"))
+    spark.conf.set("spark.reelscore.output.dir", tempfile.mkdtemp(prefix="stream-out-"))
     # A first run limited to one new file per trigger is stopped after its
     # first micro-batch; the rerun continues from the checkpoint.
     table, checkpoint = jobs._locations(spark, parted, "ratings")
@@ -83,7 +83,7 @@ def test_stream_ingest_restarts_without_loss_or_repeats(spark, sf0001, parted):
 
 
 def test_stream_rollups_equal_batch_results(spark, sf0001, parted):
-    spark.conf.set("reelscore.output.dir", tempfile.mkdtemp(prefix="stream-out-"))
+    spark.conf.set("spark.reelscore.output.dir", tempfile.mkdtemp(prefix="stream-out-"))
     from reelscore.plans import hotness, profiling
 
     got = {r.year: r.n_tags for r in jobs.stream_yearly_tag_counts(spark, parted).collect()}
@@ -100,7 +100,7 @@ def test_stream_rollups_equal_batch_results(spark, sf0001, parted):
 
 
 def test_watermarked_counts_never_exceed_true_counts(spark, sf0001, parted):
-    spark.conf.set("reelscore.output.dir", tempfile.mkdtemp(prefix="stream-out-"))
+    spark.conf.set("spark.reelscore.output.dir", tempfile.mkdtemp(prefix="stream-out-"))
     from reelscore.plans import profiling
 
     # One file per micro-batch: every file spans all years (the file is ordered
