@@ -7,11 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.llm import exact_dedup, licenses, line_quality, mixing, near_dedup, packing, secrets, sharding
+from reelscore.llm import exact_dedup, licenses, line_quality, mixing, near_dedup, packing, secrets, sharding, suffix_dedup
 from reelscore.llm.documents import read_documents
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -74,3 +74,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly the same word shingles."""
     found = near_dedup.near_duplicates(read_documents(spark, folder))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one has, in passages of 50 bytes or more."""
+    found = suffix_dedup.remove_repeats(read_documents(spark, folder), with_rest=False)
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.col("rest_sha256").alias("kept_sha256")
+    )

@@ -79,7 +79,7 @@ def pack_documents(
 ) -> DataFrame:
     """Pack all rows of ``docs`` into sequences of at most ``length`` tokens.
 
-    ``tokenizer`` is the path of a byte-level tokenizer file that every
+    ``tokenizer`` is the path of a byte-level tokenizer's ranks that every
     executor has. A document is its text's ids and then ``end_id``; a null text
     counts as empty, so each row fills at least one token. Longer documents are
     cut into full pieces after a first, shorter one; others stay whole.
@@ -100,8 +100,8 @@ def pack_documents(
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 some = batch.slice(at, DOCS_AT_ONCE)
                 out, tokens = [], []
-                for row, ids in enumerate(ids_of(some.column(1).to_pylist())):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
+                for row, text in enumerate(some.column(1)):
+                    ids = np.append(ids_of(text.as_py()), np.uint32(end_id)).astype("<u4", copy=False)
                     for piece, (start, end) in enumerate(piece_bounds(len(ids), length)):
                         sequence, offset = sequences.place(end - start)
                         own = ids[start:end]

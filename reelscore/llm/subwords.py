@@ -2,46 +2,51 @@
 
 from __future__ import annotations
 
-import os
+import base64
 import re
+from array import array
 
 import numpy as np
+import tiktoken
+
+# How the tokenizer cuts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # One blank between two other characters always starts a new token, so what
 # stands between such blanks has the same ids in every text.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+OTHER_BLANKS = re.compile(r"\s\s|^\s|\s\Z")
 LONGEST_KEPT = 64
 
 
+class WordIds(dict):
+    """Ids of a blank and a word, as little-endian unsigned 32-bit numbers."""
+
+    def __init__(self, encode, keep: int):
+        super().__init__()
+        self.encode, self.keep = encode, keep
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("I", self.encode(" " + word)).tobytes()
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= self.keep:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class SubwordIds:
-    """Ids of whole texts as arrays of little-endian unsigned 32-bit numbers.
+    """Ids of whole texts by the merge ranks in the file ``path``.
 
     ``keep`` bounds the number of words whose ids stay in memory.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.keep = keep
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, found)}
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; an empty text has none."""
-        parts = []
-        for text in texts:
-            first, *rest = BETWEEN_WORDS.split(text)
-            parts.append([first, *[" " + w for w in rest]])
-        if len(self.known) > self.keep:
-            self.known = {}
-        known = self.known
-        new = self._learn(list({w for words in parts for w in words if w not in known}))
-        known.update((w, ids) for w, ids in new.items() if len(w) <= LONGEST_KEPT)
-        find = (lambda w: known.get(w) or new.get(w, b"")) if any(len(w) > LONGEST_KEPT for w in new) else known.__getitem__
-        return [np.frombuffer(b"".join(map(find, words)), "<u4") for words in parts]
+    def __init__(self, path: str, keep: int = 1_000_000):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.words = WordIds(self.encode, keep)
+
+    def __call__(self, text: str) -> np.ndarray:
+        first, *rest = BETWEEN_WORDS.split(text) if OTHER_BLANKS.search(text) else text.split(" ")
+        return np.frombuffer(array("I", self.encode(first)).tobytes() + b"".join(map(self.words.__getitem__, rest)), "<u4")

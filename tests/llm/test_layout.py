@@ -19,15 +19,16 @@ from reelscore.llm.sharding import assign_shards
 from reelscore.llm.subwords import SubwordIds
 from tests.llm.conftest import odd_rows, table
 
-FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-PLAIN = Tokenizer.from_file(FILE)
+FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+PLAIN = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+PLAIN.encode_special_tokens = True
 CACHED = SubwordIds(FILE, keep=50)
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=3000, deadline=None)
 @given(st.text(st.one_of(st.sampled_from(" \n\t.'sab 　\x1c\x85"), st.characters(exclude_categories=["Cs"])), max_size=60))
 def test_ids_are_those_of_whole_texts(text):
-    assert CACHED([text])[0].tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+    assert CACHED(text).tolist() == PLAIN.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_round_trip_and_fill_sequences(odd_docs):
