@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.llm import exact_dedup, licenses, line_quality, mixing, near_dedup, packing, secrets, sharding, suffix_dedup
+from reelscore.llm import exact_dedup, licenses, line_quality, lm_scoring, mixing, near_dedup, packing, secrets, sharding, suffix_dedup
 from reelscore.llm.documents import read_documents
 
 
@@ -82,3 +82,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.col("rest_sha256").alias("kept_sha256")
     )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each text by a model that learns from six documents in seven."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    found = lm_scoring.score_texts(read_documents(spark, folder), ~held_out, tokenizer_file())
+    return found.select(
+        "doc_id", (~F.col("learnt_from")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
