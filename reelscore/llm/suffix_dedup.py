@@ -109,8 +109,24 @@ def settle_equal(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
     return settled, [row for row in rows if row[1] == least[row[5]]]
 
 
-def shared_hashes(rows: DataFrame, length: int) -> DataFrame:
-    """(owner, hashes): of each document's least hashes, those that other documents have too."""
+def whole_copies(rows: DataFrame) -> DataFrame:
+    """(owner, text_key, size, copy): whether an earlier document has the same text."""
+    digests = rows.select("owner", "text_key", F.octet_length("raw").alias("size"), F.sha2("raw", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("owner").alias("first"))
+    return digests.join(firsts, "digest").select("owner", "text_key", "size", (F.col("owner") > F.col("first")).alias("copy"))
+
+
+def in_several(hashes: DataFrame) -> DataFrame:
+    """The rows (hash, owner) whose hash has two owners or more."""
+    several = hashes.groupBy("hash").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).where("a < b")
+    return hashes.join(several.select("hash"), "hash")
+
+
+def shared_hashes(rows: DataFrame, copies: DataFrame, length: int) -> DataFrame:
+    """(owner, hashes): of each document's least hashes, those that other texts have too.
+
+    Of equal texts only the first document counts; the others are settled.
+    """
 
     def hashes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,9 +135,9 @@ def shared_hashes(rows: DataFrame, length: int) -> DataFrame:
                 owners = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(owners)], names=["hash", "owner"])
 
-    hashes = rows.mapInArrow(hashes_of, "hash long, owner long")
-    shared = hashes.groupBy("hash").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).where("a < b").select("hash")
-    return hashes.join(shared, "hash").groupBy("owner").agg(F.collect_set("hash").alias("hashes"))
+    shared = in_several(rows.mapInArrow(hashes_of, "hash long, owner long")).checkpoint()
+    firsts = shared.join(copies.where("not copy").select("owner").distinct(), "owner")
+    return in_several(firsts).groupBy("owner").agg(F.collect_set("hash").alias("hashes"))
 
 
 def repeated_ranges(rows: DataFrame, shared: DataFrame, length: int) -> DataFrame:
@@ -150,7 +166,10 @@ def repeated_ranges(rows: DataFrame, shared: DataFrame, length: int) -> DataFram
             waiting += zip(*(c.to_pylist() for c in batch.filter(pa.compute.is_valid(batch.column(5))).columns))
         settled, waiting = settle_equal(waiting)
         yield Part.batch(settled).select([1, 2, 3, 4])
-        waiting.sort(key=lambda row: row[0])
+        owners: dict[int, set[int]] = {}
+        for row in waiting:
+            owners.setdefault(row[0], set()).add(row[1])
+        waiting = sorted((row for row in waiting if len(owners[row[0]]) > 1), key=lambda row: row[0])
         at = 0
         while at < len(waiting):  # some hashes at a time
             to, size = at, 0
@@ -188,8 +207,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_rest: bool = True, do
         F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("owner"), text_key(F.col(text)).alias("text_key"), raw.alias("raw"), F.col(doc_id).alias("doc_id")
     )
     with shuffles_dropped(spark):
-        shared = shared_hashes(rows.select("owner", "text_key", "raw"), length).checkpoint()
-        ranges = repeated_ranges(rows, shared, length).checkpoint()
+        copies = whole_copies(rows).checkpoint()
+        shared = shared_hashes(rows.select("owner", "text_key", "raw"), copies, length).checkpoint()
+        whole = copies.where(F.col("copy") & (F.col("size") >= length)).select(
+            "owner", "text_key", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))).alias("ranges")
+        )
+        ranges = repeated_ranges(rows, shared, length).unionByName(whole)
+        ranges = ranges.groupBy("owner", "text_key").agg(F.flatten(F.collect_set("ranges")).alias("ranges")).checkpoint()
     found = rows.join(ranges, ["owner", "text_key"], "left").select("doc_id", "raw", "ranges")
     schema = result_schema(
         found, "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, rest_sha256 string" + ", rest binary" * with_rest
