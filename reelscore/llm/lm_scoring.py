@@ -26,6 +26,7 @@ END = ""  # stands for a text's end among the words
 SMOOTHING = 100.0
 DOCS_AT_ONCE = 200
 LEARN_ONE_IN = 8
+LAST = (1 << 63) - 1
 # A word outside the vocabulary is taken for one of the training texts' other
 # words with this chance, else for a new one.
 SEEN_BEFORE = 0.6
@@ -117,6 +118,18 @@ def word_counts(rows: DataFrame) -> DataFrame:
     return words.groupBy("word", "group").agg(F.count(F.lit(1)).alias("n")).unionByName(ends.groupBy("word", "group").agg(F.count(F.lit(1)).alias("n")))
 
 
+def least_count(totals: DataFrame, vocabulary: int) -> int:
+    """The count from which on there are at most ``vocabulary`` words, to an eighth of a power of two."""
+    size = F.floor(F.log2("n") * 8)
+    least, words = None, 0
+    for r in sorted(totals.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("n")).collect(), key=lambda r: -r.size):
+        words += r.words
+        if words > vocabulary:
+            break
+        least = r.n
+    return LAST if least is None else least
+
+
 def train(rows: DataFrame, known: Knowledge) -> None:
     """Train the attention model on one window in eight of every training text.
 
@@ -187,17 +200,16 @@ def score_texts(
     )
     lowered = F.translate("text", UPPER, UPPER.lower())
     counts = word_counts(rows.where("learnt_from").select("group", lowered.alias("lowered"))).checkpoint()
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("group", "n")).alias("parts"))
+    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
     sizes = np.zeros(len(names))
     for r in counts.groupBy("group").agg(F.sum("n").alias("n")).collect():
         sizes[r.group] = r.n
     n_train, n_words = int(sizes.sum()), totals.count()
-    frequent = totals.orderBy(F.col("word") != END, F.desc("n"), "word").limit(vocabulary).collect()
-    words = [r.word for r in frequent]
-    table = np.zeros((len(words), len(names)))
-    for i, r in enumerate(frequent):
-        for part in r.parts:
-            table[i, part.group] = part.n
+    least = least_count(totals, vocabulary)
+    in_groups = [F.coalesce(F.sum(F.when(F.col("group") == i, F.col("n"))), F.lit(0)).alias(f"g{i}") for i in range(len(names))]
+    frequent = counts.groupBy("word").agg(*in_groups).where((F.expr(" + ".join(f"g{i}" for i in range(len(names)))) >= least) | (F.col("word") == END)).toArrow()
+    words = frequent.column("word").to_pylist()
+    table = np.stack([frequent.column(f"g{i}").to_numpy() for i in range(len(names))], 1).astype("float64")
     if not words:  # nothing to learn from
         words, table = [*words, END], np.vstack([table, np.zeros(len(names))])
     known = Knowledge(words, table, sizes, tokenizer)

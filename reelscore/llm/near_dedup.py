@@ -8,7 +8,7 @@ every single bit left out, and an equality join finds the candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm.components import connected_components
@@ -17,12 +17,30 @@ from reelscore.llm.fingerprints import with_fingerprints
 BITS = 64
 
 
+def segments(max_bits: int) -> list[tuple[int, int]]:
+    """First bit and end of each segment."""
+    n = max_bits // 2 + 1
+    return [(BITS * i // n, BITS * (i + 1) // n) for i in range(n)]
+
+
+def signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
 def variant_masks(max_bits: int) -> list[int]:
     """For each bit of a fingerprint, its segment without this bit, as a signed mask."""
-    n = max_bits // 2 + 1
-    cuts = [BITS * i // n for i in range(n + 1)]
-    masks = [((1 << to) - (1 << at)) & ~(1 << bit) for at, to in zip(cuts, cuts[1:]) for bit in range(at, to)]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+    return [signed(((1 << to) - (1 << at)) & ~(1 << bit)) for at, to in segments(max_bits) for bit in range(at, to)]
+
+
+def first_variant(a: Column, b: Column, max_bits: int) -> Column:
+    """The first variant that two fingerprints share, so that a pair is taken once."""
+    first = F.lit(None).cast("int")
+    for at, to in reversed(segments(max_bits)):
+        apart = a.bitwiseXOR(b).bitwiseAND(F.lit(signed((1 << to) - (1 << at))))
+        lowest = F.shiftrightunsigned(apart, at)
+        bit = F.when(apart == 0, F.lit(at)).otherwise(F.lit(at) + F.bit_count(lowest - 1))
+        first = F.when(F.bit_count(apart) <= 1, bit).otherwise(first)
+    return first
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -36,9 +54,9 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     variants = prints.select(
         "fingerprint",
         "n",
-        F.explode(
+        F.posexplode(
             F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(variant_masks(max_bits))])
-        ).alias("variant"),
+        ).alias("bit", "variant"),
     )
     centres = (
         variants.groupBy("variant")
@@ -48,12 +66,14 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     )
     apart = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y)))
     members = variants.join(centres, "variant").select(
-        "variant", "fingerprint", "centre", apart("fingerprint", "centre").alias("off")
+        "variant", "bit", "fingerprint", "centre", apart("fingerprint", "centre").alias("off")
     )
     stars = members.where(F.col("off").between(1, max_bits)).select(F.col("fingerprint").alias("a"), F.col("centre").alias("b"))
-    outer = members.where(F.col("off") > max_bits // 2).select("variant", F.col("fingerprint").alias("a"))
+    outer = members.where(F.col("off") > max_bits // 2).select("variant", "bit", F.col("fingerprint").alias("a"))
     others = members.where("off > 0").select("variant", F.col("fingerprint").alias("b"))
-    pairs = outer.join(others, (outer.variant == others.variant) & (apart("a", "b") <= max_bits) & (F.col("a") != F.col("b")))
+    close = (apart("a", "b") <= max_bits) & (F.col("a") != F.col("b"))
+    once = first_variant(F.col("a"), F.col("b"), max_bits) == F.col("bit")
+    pairs = outer.join(others, (outer.variant == others.variant) & close & once)
     return stars.unionByName(pairs.select("a", "b"))
 
 
