@@ -12,10 +12,10 @@ import numpy as np
 
 INPUTS = 4096  # rows of the lookup tables; ids share rows beyond
 KEYS = 8
-STEP = 32  # words that a window scores, after as many words of context
+STEP = 16  # words that a window scores, after as many words of context
 SPAN = 2 * STEP
 CAUSAL = np.where(np.arange(SPAN)[None, :] <= np.arange(STEP)[:, None] + STEP, 0.0, -np.inf).astype("float32")
-WINDOWS_AT_ONCE = 256
+WINDOWS_AT_ONCE = 512
 
 
 class Windows:
@@ -68,8 +68,9 @@ class Mixer:
         values, keys, queries, scale, bias = self.tables
         ids = w.inputs[part]
         v, k, q = values[ids], keys[ids], queries[ids[:, STEP:]]
-        scores = q @ k.transpose(0, 2, 1) + CAUSAL
-        scores[np.broadcast_to(w.outside[part][:, None, :], scores.shape)] = -np.inf
+        scores = q @ k.transpose(0, 2, 1)
+        scores += CAUSAL
+        scores += np.where(w.outside[part], np.float32(-np.inf), np.float32(0))[:, None, :]
         scores -= scores.max(2, keepdims=True)
         weights = np.exp(scores, out=scores)
         weights /= weights.sum(2, keepdims=True)

@@ -45,14 +45,17 @@ class Spelling:
         self.total = np.bincount(before, minlength=self.base)
         self.kinds = np.bincount(self.pairs // self.base, minlength=self.base)
 
-    def log10(self, ids: np.ndarray) -> float:
-        word = np.concatenate(([self.base - 1], ids.astype("int64"), [self.base - 1]))
-        before, after = word[:-1], word[1:]
+    def log10(self, words: list[list[int]]) -> np.ndarray:
+        """The log10 probability of each word, given by its ids."""
+        after = np.array([i for ids in words for i in (*ids, self.base - 1)], "int64")
+        ends = np.cumsum([len(ids) + 1 for ids in words])
+        first = np.append(0, ends[:-1])
+        before = np.append(self.base - 1, after[:-1])
         key = before * self.base + after
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         times = np.where(self.pairs[at] == key, self.times[at], 0)
         kinds = np.maximum(self.kinds[before], 1)
-        return float(np.log10((times + kinds * self.single[after]) / (self.total[before] + kinds)).sum())
+        return np.add.reduceat(np.log10((times + kinds * self.single[after]) / (self.total[before] + kinds)), first)
 
 
 class Knowledge:
@@ -92,12 +95,14 @@ class Reader:
     def __init__(self, known: Knowledge):
         self.known, self.ids_of, self.spelled = known, SubwordIds(known.tokenizer), {}
 
-    def spell(self, word: bytes) -> float:
-        if word not in self.spelled:
-            if len(self.spelled) > 200_000:
-                self.spelled.clear()
-            self.spelled[word] = self.known.spelling.log10(self.ids_of(" " + word.decode("utf-8", "replace")))
-        return self.spelled[word]
+    def spell(self, texts: list[list[str]]) -> list[list[dict]]:
+        """Each word with its probability when spelled."""
+        new = list({w for own in texts for w in own} - self.spelled.keys())
+        if len(self.spelled) + len(new) > 300_000:
+            self.spelled, new = {}, list({w for own in texts for w in own})
+        if new:
+            self.spelled.update(zip(new, self.known.spelling.log10([self.ids_of.encode(" " + w) for w in new]).tolist()))
+        return [[{"word": w, "spelled": self.spelled[w]} for w in own] for own in texts]
 
     def read(self, texts: list[str]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
         """Each text's words, the vocabulary row of every word and end, the inputs, and the texts' sizes."""
@@ -226,8 +231,7 @@ def score_texts(
                 texts, vocabulary, inputs, sizes = reader.read(some.column(4).to_pylist())
                 scores = np.log10(known.mixer.probabilities(Windows(inputs, sizes), known.chances[vocabulary]))
                 first = np.cumsum(sizes) - sizes
-                rare = [[own[i] for i in np.flatnonzero(vocabulary[a : a + len(own)] == 0)] for a, own in zip(first, texts)]
-                rare = [[{"word": w.decode("utf-8", "replace"), "spelled": reader.spell(w)} for w in own] for own in rare]
+                rare = [[own[i].decode("utf-8", "replace") for i in np.flatnonzero(vocabulary[a : a + len(own)] == 0)] for a, own in zip(first, texts)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         *some.columns[:3],
@@ -235,7 +239,7 @@ def score_texts(
                         pa.array(np.add.reduceat((known.counts[vocabulary] > 0).astype("int64"), first)),
                         pa.array(np.add.reduceat(log_counts[vocabulary], first)),
                         pa.array(np.add.reduceat(scores, first)),
-                        pa.array(rare, pa.list_(pa.struct([("word", pa.string()), ("spelled", pa.float64())]))),
+                        pa.array(reader.spell(rare), pa.list_(pa.struct([("word", pa.string()), ("spelled", pa.float64())]))),
                     ],
                     names=schema.names,
                 )
