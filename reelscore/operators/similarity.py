@@ -132,6 +132,6 @@ def similar_movies(vectors: DataFrame, k: int = 10, n_blocks: int = 1) -> DataFr
     return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"), "other_movie_id", "similarity")
 
 
-def blocks_for(n_movies: int, block_size: int = 10000) -> int:
-    """Number of hash blocks so that each holds about ``block_size`` movies."""
-    return max(1, math.ceil(n_movies / max(1, block_size)))
+def blocks_for(n_movies: int, block_size: int = 2000) -> int:
+    """Number of hash blocks so that each holds about ``block_size`` movies; four, so ten pairs, at least."""
+    return max(4, math.ceil(n_movies / max(1, block_size)))

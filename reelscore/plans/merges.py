@@ -19,7 +19,7 @@ from reelscore.operators import merges
 from reelscore.plans import inputs
 from reelscore.session import output_path
 from reelscore.sources.files import read_parquet, write_parquet
-from reelscore.sources.keyed import read_keyed, reduce_into, write_keyed
+from reelscore.sources.keyed import read_keyed_or_empty, reduce_into, write_keyed
 from reelscore.sources.tables import read_raw
 
 
@@ -46,7 +46,7 @@ def upsert_latest_ratings(
     path = output_path(spark, "merge", source_tag(folder), f"latest_ratings_{n_buckets}b")
     for batch in split_batches(valid, n_batches):
         reduce_into(spark, path, batch, ("user_id", "movie_id"), merges.latest_ratings, n_buckets)
-    return read_keyed(spark, path).select("user_id", "movie_id", "rating", "ts")
+    return read_keyed_or_empty(spark, path, valid.schema).select("user_id", "movie_id", "rating", "ts")
 
 
 def upsert_counter_snapshots(
@@ -57,7 +57,7 @@ def upsert_counter_snapshots(
     path = output_path(spark, "merge", source_tag(folder), f"counter_snapshots_{n_buckets}b")
     for batch in split_batches(counters, n_batches):
         reduce_into(spark, path, batch, ("movie_id",), merges.newest_readings, n_buckets)
-    return read_keyed(spark, path).select("movie_id", *merges.COUNTER_COLUMNS)
+    return read_keyed_or_empty(spark, path, counters.schema).select("movie_id", *merges.COUNTER_COLUMNS)
 
 
 def incremental_item_stats(
@@ -101,4 +101,4 @@ def incremental_item_stats(
     for i in range(1, last + 1):
         batch = batches.where(F.col("batch") == i).drop("batch")
         reduce_into(spark, path, batch, ("movie_id",), merges.combine_moments, n_buckets)
-    return merges.stats_from_moments(read_keyed(spark, path), items)
+    return merges.stats_from_moments(read_keyed_or_empty(spark, path, batches.drop("batch").schema), items)

@@ -20,14 +20,14 @@ raw_stats AS (
 )
 , b AS (SELECT CAST(min(n_ratings) AS DOUBLE) AS lo, CAST(max(n_ratings) AS DOUBLE) AS hi FROM raw_stats),
 p AS (SELECT lo, hi, CASE WHEN lo = hi THEN 1 ELSE 5 END AS nb,
-             CASE WHEN lo = hi THEN 0.0e0 ELSE (hi - lo) / 5.0e0 END AS w FROM b),
+             hi - lo AS span FROM b),
 grid AS (SELECT CAST(g.bin AS INTEGER) AS bin, p.* FROM p, range(1, 6) AS g(bin) WHERE g.bin <= p.nb),
 binned AS (
     SELECT CASE WHEN p.lo = p.hi THEN 1
-                ELSE least(CAST(floor((CAST(s.n_ratings AS DOUBLE) - p.lo) / p.w) AS INTEGER) + 1, 5) END AS bin
+                ELSE least(CAST(floor((CAST(s.n_ratings AS DOUBLE) - p.lo) * 5.0e0 / p.span) AS INTEGER) + 1, 5) END AS bin
     FROM raw_stats s, p
 )
-SELECT grid.bin, grid.lo + (grid.bin - 1.0e0) * grid.w AS bin_lo,
-       CASE WHEN grid.bin = grid.nb THEN grid.hi ELSE grid.lo + grid.bin * grid.w END AS bin_hi,
+SELECT grid.bin, grid.lo + (grid.bin - 1.0e0) * grid.span / 5.0e0 AS bin_lo,
+       CASE WHEN grid.bin = grid.nb THEN grid.hi ELSE grid.lo + grid.bin * grid.span / 5.0e0 END AS bin_hi,
        (SELECT count(*) FROM binned WHERE binned.bin = grid.bin) AS n_items
 FROM grid ORDER BY grid.bin

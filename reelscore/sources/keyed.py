@@ -14,10 +14,14 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET = "bucket"
 NEW = "__new"
 
+# What Spark says when there is no folder or no file in it; other faults are raised.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def bucket_of(keys: Sequence[str], n_buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(n_buckets))).cast("int")
@@ -27,8 +31,16 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table without its bucket column, or None if there is none yet."""
     try:
         return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return None
+        raise
+
+
+def read_keyed_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The stored table, or an empty one with ``schema`` if no row was ever merged."""
+    stored = read_keyed(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str], n_buckets: int = 16) -> None:
@@ -95,8 +107,10 @@ def stored_buckets(spark: SparkSession, path: str) -> set[int]:
     """Bucket numbers present in the table (from its file paths)."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return set()
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return set()
+        raise
     out = set()
     for f in files:
         for part in f.split("/"):

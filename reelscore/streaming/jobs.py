@@ -27,7 +27,7 @@ from reelscore.plans.merges import source_tag
 from reelscore.schemas import DEFAULT_AS_OF
 from reelscore.session import output_path
 from reelscore.sources.files import read_parquet, write_parquet
-from reelscore.sources.keyed import read_keyed, reduce_into, replace_by_key
+from reelscore.sources.keyed import read_keyed_or_empty, reduce_into, replace_by_key
 from reelscore.streaming.sources import read_stream
 
 
@@ -98,7 +98,8 @@ def stream_item_stats(
         reduce_into(spark, table, out, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
 
     _replace_each_batch(running, checkpoint, finish, "update")
-    return read_keyed(spark, table).select("movie_id", "title", "avg_rating", "n_ratings")
+    schema = "movie_id long, title string, avg_rating double, n_ratings long"
+    return read_keyed_or_empty(spark, table, schema).select("movie_id", "title", "avg_rating", "n_ratings")
 
 
 def stream_yearly_tag_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
@@ -121,18 +122,19 @@ def stream_engagement_hotness(
 
     The state holds, per movie, the maximum of a struct led by the reading
     time, so a late older reading never replaces a newer one and repeats
-    change nothing.
+    change nothing. The table holds these readings; hotness is computed from
+    them on return, so each run may ask for another ``as_of``.
     """
-    table, checkpoint = _locations(spark, folder, f"engagement_hotness_{n_buckets}b")
+    table, checkpoint = _locations(spark, folder, f"newest_readings_{n_buckets}b")
     readings = read_stream(spark, folder, "movie_counters", max_files_per_trigger)
     newest = hot_ops.latest_reading(readings)
 
     def finish(batch: DataFrame) -> None:
-        out = hot_ops.engagement_hotness(batch, as_of)
-        reduce_into(spark, table, out, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
+        reduce_into(spark, table, batch, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
 
     _replace_each_batch(newest, checkpoint, finish, "update")
-    return read_keyed(spark, table).select("movie_id", "snapshot_at", "weighted_count", "weeks", "hotness")
+    stored = read_keyed_or_empty(spark, table, newest.schema)
+    return hot_ops.engagement_hotness(stored, as_of).select("movie_id", "snapshot_at", "weighted_count", "weeks", "hotness")
 
 
 def stream_monthly_ratings_watermarked(
