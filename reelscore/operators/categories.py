@@ -50,9 +50,9 @@ def union_categories(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def category_scores(members: DataFrame) -> DataFrame:
-    """Per category: unweighted mean of member means and the member count."""
-    return members.groupBy("category").agg(
+def category_scores(members: DataFrame, *by: str) -> DataFrame:
+    """Per category (and ``by``): unweighted mean of member means and the member count."""
+    return members.groupBy(*by, "category").agg(
         F.avg("avg_rating").alias("mean_rating"), F.count(F.lit(1)).alias("n_items")
     )
 

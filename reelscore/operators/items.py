@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.scoring import decayed_rating, popularity_score
+from reelscore.operators.common import attach_row
 
 
 def with_decay(ratings: DataFrame, as_of_year: int = 2018) -> DataFrame:
@@ -72,6 +73,25 @@ def raw_and_decayed_stats(ratings: DataFrame, as_of_year: int = 2018) -> DataFra
     )
 
 
+def stats_by_anchor_year(ratings: DataFrame) -> DataFrame:
+    """Decayed mean and count per item for every calendar year of the ratings as the anchor.
+
+    Ratings are reduced to sums per item and year in one pass; each sum then
+    counts in its own and every later anchor year. Columns: anchor, movie_id,
+    avg_rating, n_ratings.
+    """
+    yearly = ratings.groupBy("movie_id", F.year("ts").alias("year")).agg(
+        F.sum("rating").alias("total"), F.count("rating").alias("n")
+    )
+    years = yearly.agg(F.array_sort(F.collect_set("year")).alias("years"))
+    spread = attach_row(yearly, years).withColumn("anchor", F.explode("years")).where("anchor >= year")
+    return (
+        spread.groupBy("anchor", "movie_id")
+        .agg(F.sum(F.col("total") / (F.col("anchor") + 1 - F.col("year"))).alias("total"), F.sum("n").alias("n_ratings"))
+        .select("anchor", "movie_id", (F.col("total") / F.col("n_ratings")).alias("avg_rating"), "n_ratings")
+    )
+
+
 def with_popularity(stats: DataFrame) -> DataFrame:
     """Add ``score = ln(n_ratings) * avg_rating``."""
     return stats.withColumn("score", popularity_score("n_ratings", "avg_rating"))

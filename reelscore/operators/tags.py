@@ -47,9 +47,9 @@ def pair_scores(labelled: DataFrame, stats: DataFrame, min_relevance: float = 0.
     return tag_item_scores(labelled, stats, min_relevance).select("tag_id", "movie_id", "score")
 
 
-def score_summary(pairs: DataFrame, by: str = "tag_id") -> DataFrame:
-    """Per key: mean, population stddev and count of the non-null pair scores."""
-    return pairs.groupBy(by).agg(
+def score_summary(pairs: DataFrame, *by: str) -> DataFrame:
+    """Per tag id (or ``by``): mean, population stddev and count of the non-null pair scores."""
+    return pairs.groupBy(*(by or ("tag_id",))).agg(
         F.avg("score").alias("mean_score"),
         F.stddev_pop("score").alias("sd_score"),
         F.count("score").alias("n_items"),

@@ -10,8 +10,8 @@ from reelscore.operators import items as item_ops
 from reelscore.operators.distributions import count_below
 from reelscore.plans import inputs
 from reelscore.schemas import STANDARD_GENRES
-from reelscore.session import output_path
-from reelscore.sources.files import read_partition, write_by_category
+from reelscore.session import job_path
+from reelscore.sources.files import is_written, read_partition, write_by_category
 
 
 def _members(spark: SparkSession, folder: str, as_of_year: int = 2018) -> DataFrame:
@@ -57,7 +57,7 @@ def category_mean_vs_items(spark: SparkSession, folder: str, as_of_year: int = 2
 
 def write_category_members(spark: SparkSession, folder: str, as_of_year: int = 2018) -> DataFrame:
     """Save genre membership partitioned by genre (one folder each) and read it back."""
-    path = output_path(spark, "analysis", "category_members")
+    path = job_path(spark, folder, "write_category_members", str(as_of_year))
     write_by_category(_members(spark, folder, as_of_year), path)
     return spark.read.parquet(path).select(
         "movie_id", "title", "category", "avg_rating", "n_ratings", "sd_rating", "cv"
@@ -67,13 +67,15 @@ def write_category_members(spark: SparkSession, folder: str, as_of_year: int = 2
 def read_category_slice(spark: SparkSession, folder: str, category: str = "Drama", as_of_year: int = 2018) -> DataFrame:
     """The members of one genre, read from the genre-partitioned table.
 
-    The table is (re)written first; the read filters on the partition column,
-    so only that genre's folder is listed and scanned.
+    That is the table of :func:`write_category_members`, written first if there is
+    none. The read filters on the partition column, so only that genre's folder is
+    scanned.
     """
     if category not in STANDARD_GENRES:
         raise ValueError(f"not a standard genre: {category!r}")
-    path = output_path(spark, "analysis", "category_members")
-    write_by_category(_members(spark, folder, as_of_year), path)
+    path = job_path(spark, folder, "write_category_members", str(as_of_year))
+    if not is_written(spark, path):
+        write_category_members(spark, folder, as_of_year)
     return read_partition(spark, path, "category", category).select(
         "movie_id", "title", "category", "avg_rating", "n_ratings", "sd_rating", "cv"
     )
@@ -114,3 +116,22 @@ def genre_rank_shift(spark: SparkSession, folder: str, as_of_year: int = 2018) -
         "rank_decayed",
         (F.col("rank_raw") - F.col("rank_decayed")).alias("shift"),
     ).orderBy("rank_decayed")
+
+
+def genre_allocation_by_decade(
+    spark: SparkSession, folder: str, n_categories: int = 18, as_of_year: int = 2018
+) -> DataFrame:
+    """The genre allocation within each release decade: how tastes differ by film age.
+
+    Items without a release year are in no decade.
+    """
+    decade = (F.floor(F.col("release_year") / 10) * 10).cast("int").alias("decade")
+    released = inputs.catalogue(spark, folder).where("release_year IS NOT NULL").select("movie_id", decade)
+    scores = cat_ops.category_scores(_members(spark, folder, as_of_year).join(released, "movie_id"), "decade")
+    return scores.select(
+        "decade",
+        "category",
+        "mean_rating",
+        "n_items",
+        (F.col("mean_rating") / F.lit(float(n_categories)) * 100.0).alias("allocation"),
+    ).orderBy("decade", F.desc_nulls_last("allocation"), "category")

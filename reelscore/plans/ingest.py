@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.operators import cleaning
+from reelscore.operators.tags import relevant
 from reelscore.plans import inputs
-from reelscore.session import output_path
+from reelscore.session import job_path
 from reelscore.sources.files import read_parquet, write_parquet
 from reelscore.sources.tables import read_raw
 
@@ -24,17 +25,17 @@ def ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the table as written; a rerun replaces it with the same rows.
     """
-    return _write_and_read(spark, inputs.valid_ratings(spark, folder), output_path(spark, "clean", "ratings"))
+    return _write_and_read(spark, inputs.valid_ratings(spark, folder), job_path(spark, folder, "ingest_ratings"))
 
 
 def ingest_user_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Clean free-text user tags into lower-case alphanumeric tags and write them."""
-    return _write_and_read(spark, inputs.user_tags(spark, folder), output_path(spark, "clean", "user_tags"))
+    return _write_and_read(spark, inputs.user_tags(spark, folder), job_path(spark, folder, "ingest_user_tags"))
 
 
 def ingest_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the catalogue into the items table and write it."""
-    return _write_and_read(spark, inputs.catalogue(spark, folder), output_path(spark, "clean", "items"))
+    return _write_and_read(spark, inputs.catalogue(spark, folder), job_path(spark, folder, "ingest_movies"))
 
 
 def load_tag_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,41 @@ def load_tag_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_genome_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Label every relevance row with its curated tag name and write the table."""
     return _write_and_read(
-        spark, inputs.labelled_relevance(spark, folder), output_path(spark, "clean", "tag_relevance")
+        spark, inputs.labelled_relevance(spark, folder), job_path(spark, folder, "ingest_genome_scores")
+    )
+
+
+def ingest_catalogue(spark: SparkSession, folder: str, min_relevance: float = 0.5) -> DataFrame:
+    """Save the four cleaned tables and return the catalogue with what they say about each item.
+
+    ``folder`` may hold the raw CSV files of a download. Every item has its rating
+    count and mean, its distinct user tags and its relevant curated tags; the lists
+    are sorted and empty if there are none.
+    """
+    ratings, items, tags, relevance = (
+        _write_and_read(spark, cleaned(spark, folder), job_path(spark, folder, "ingest_catalogue", name))
+        for name, cleaned in (
+            ("ratings", inputs.valid_ratings),
+            ("items", inputs.catalogue),
+            ("user_tags", inputs.user_tags),
+            ("tag_relevance", inputs.labelled_relevance),
+        )
+    )
+    rated = ratings.groupBy("movie_id").agg(F.count("rating").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+    used = tags.groupBy("movie_id").agg(F.array_sort(F.collect_set("tag")).alias("user_tags"))
+    named = relevant(relevance, min_relevance).groupBy("movie_id")
+    named = named.agg(F.array_sort(F.collect_set("tag_name")).alias("relevant_tags"))
+    none = F.array().cast("array<string>")
+    joined = items.join(rated, "movie_id", "left").join(used, "movie_id", "left").join(named, "movie_id", "left")
+    return joined.select(
+        "movie_id",
+        "title",
+        "release_year",
+        "categories",
+        F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
+        "avg_rating",
+        F.coalesce("user_tags", none).alias("user_tags"),
+        F.coalesce("relevant_tags", none).alias("relevant_tags"),
     )
 
 
@@ -55,15 +90,16 @@ def ingest_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     Every table is written with replace semantics, so rerunning after a stop
     leaves the same four tables and returns the same counts.
     """
-    jobs = [
-        ("ratings", "ratings", ingest_ratings),
-        ("user_tags", "user_tags", ingest_user_tags),
-        ("items", "movies", ingest_movies),
-        ("tag_relevance", "genome_scores", ingest_genome_scores),
+    tables = [
+        ("ratings", "ratings", inputs.valid_ratings),
+        ("user_tags", "user_tags", inputs.user_tags),
+        ("items", "movies", inputs.catalogue),
+        ("tag_relevance", "genome_scores", inputs.labelled_relevance),
     ]
     parts = []
-    for table_name, raw_name, job in jobs:
-        written = job(spark, folder)
+    for table_name, raw_name, cleaned in tables:
+        path = job_path(spark, folder, "ingest_all_tables", table_name)
+        written = _write_and_read(spark, cleaned(spark, folder), path)
         read = read_raw(spark, folder, raw_name).agg(F.count(F.lit(1)).alias("rows_read"))
         kept = written.agg(F.count(F.lit(1)).alias("rows_written"))
         parts.append(
@@ -80,7 +116,7 @@ def ingest_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rating lines that cleaning drops, with the reason, written beside the clean table."""
     rejected = cleaning.rejected_ratings(read_raw(spark, folder, "ratings"))
-    return _write_and_read(spark, rejected, output_path(spark, "clean", "ratings_rejected"))
+    return _write_and_read(spark, rejected, job_path(spark, folder, "rejected_ratings"))
 
 
 def rejected_user_tags(spark: SparkSession, folder: str) -> DataFrame:

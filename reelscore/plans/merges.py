@@ -1,31 +1,20 @@
-"""Jobs that keep keyed tables current by merging batches instead of recomputing.
-
-The input is split into batches by a hash of each whole row, so the split is
-repeatable and every row lands in exactly one batch; merging them one after
-another must give the same table as any other split. Every merge writes the
-target, which also cuts the lineage of the next merge.
-"""
+"""Jobs that keep keyed tables current by merging batches instead of recomputing."""
 
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.time import ntz_literal
-from reelscore.operators import merges
+from reelscore.operators import cleaning, merges
 from reelscore.plans import inputs
-from reelscore.session import output_path
-from reelscore.sources.files import read_parquet, write_parquet
-from reelscore.sources.keyed import read_keyed_or_empty, reduce_into, write_keyed
+from reelscore.session import job_path
+from reelscore.sources.keyed import merge_all, merge_batch, read_keyed
 from reelscore.sources.tables import read_raw
-
-
-def source_tag(folder: str) -> str:
-    """Short stable name of an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+from reelscore.streaming.running import each_batch
+from reelscore.streaming.sources import read_stream
 
 
 def split_batches(df: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -34,30 +23,21 @@ def split_batches(df: DataFrame, n_batches: int) -> list[DataFrame]:
     return [df.where(bucket == F.lit(i)) for i in range(int(n_batches))]
 
 
-def upsert_latest_ratings(
-    spark: SparkSession, folder: str, n_batches: int = 3, n_buckets: int = 16
-) -> DataFrame:
+def upsert_latest_ratings(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
     """Merge the valid ratings, in batches, into a table of each user's latest rating per movie.
 
-    The target is bucketed by (user, movie); each merge rewrites only the
-    buckets its batch touches. Merging the same input again changes nothing.
+    Merging the same input again changes nothing.
     """
-    valid = inputs.valid_ratings(spark, folder)
-    path = output_path(spark, "merge", source_tag(folder), f"latest_ratings_{n_buckets}b")
-    for batch in split_batches(valid, n_batches):
-        reduce_into(spark, path, batch, ("user_id", "movie_id"), merges.latest_ratings, n_buckets)
-    return read_keyed_or_empty(spark, path, valid.schema).select("user_id", "movie_id", "rating", "ts")
+    path = job_path(spark, folder, "upsert_latest_ratings")
+    batches = split_batches(inputs.valid_ratings(spark, folder), n_batches)
+    return merge_all(spark, path, batches, merges.latest_ratings)
 
 
-def upsert_counter_snapshots(
-    spark: SparkSession, folder: str, n_batches: int = 3, n_buckets: int = 16
-) -> DataFrame:
+def upsert_counter_snapshots(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
     """Merge engagement counter readings, in batches, into a table of each movie's newest reading."""
-    counters = read_raw(spark, folder, "movie_counters")
-    path = output_path(spark, "merge", source_tag(folder), f"counter_snapshots_{n_buckets}b")
-    for batch in split_batches(counters, n_batches):
-        reduce_into(spark, path, batch, ("movie_id",), merges.newest_readings, n_buckets)
-    return read_keyed_or_empty(spark, path, counters.schema).select("movie_id", *merges.COUNTER_COLUMNS)
+    path = job_path(spark, folder, "upsert_counter_snapshots")
+    batches = split_batches(read_raw(spark, folder, "movie_counters"), n_batches)
+    return merge_all(spark, path, batches, merges.newest_readings)
 
 
 def incremental_item_stats(
@@ -65,40 +45,28 @@ def incremental_item_stats(
     folder: str,
     cutoff: str | _dt.datetime = "2017-01-01 00:00:00",
     as_of_year: int = 2018,
-    n_buckets: int = 16,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
-    """Build stored decayed item statistics from ratings before ``cutoff``, then
-    merge the later ratings one calendar year at a time.
-
-    The stored table keeps mergeable moments (counts, mean, sum of squared
-    deviations) in hash buckets of the movie id, so each merge rewrites only
-    the buckets of the movies its batch touches. The batches' own per-item
-    moments come from a single pass over the ratings. The table is written
-    after every merge; the result equals the decayed statistics computed over
-    all ratings at once. The stored table is rebuilt from the cutoff on every
-    run, since adding a batch twice would count it twice.
+    """Decayed item statistics, kept current by merging only ratings not merged yet.
+
+    The table holds mergeable moments per item (counts, mean, sum of squared
+    deviations). A checkpoint remembers which rating files it has: a run reads
+    new files only, and none if there are none. Of each group of files, ratings
+    before ``cutoff`` are merged first and the later ones after them. A written
+    rating file must not change, or its ratings count twice.
     """
-    valid = inputs.valid_ratings(spark, folder)
-    items = inputs.catalogue(spark, folder)
-    root = output_path(spark, "merge", source_tag(folder))
-    path = f"{root}/item_moments_{n_buckets}b"
-    start = ntz_literal(cutoff)
-    first_year = cutoff.year if isinstance(cutoff, _dt.datetime) else _dt.datetime.fromisoformat(str(cutoff)).year
-    # Batch 0 is everything before the cutoff; then one batch per year up to
-    # the anchor year, and one for everything after it.
-    last = max(as_of_year - first_year + 2, 1)
-    label = (
-        F.when(F.col("ts") < start, F.lit(0))
-        .when(F.year("ts") > F.lit(as_of_year), F.lit(last))
-        .otherwise(F.year("ts") - F.lit(first_year - 1))
-    )
-    # One pass over the ratings gives every batch's per-item moments; the
-    # merges then read their slice of this small table.
-    staged = f"{root}/item_moment_batches"
-    write_parquet(merges.decayed_moments(valid.withColumn("batch", label), as_of_year, ("batch",)), staged)
-    batches = read_parquet(spark, staged)
-    write_keyed(batches.where(F.col("batch") == 0).drop("batch"), path, ("movie_id",), n_buckets)
-    for i in range(1, last + 1):
-        batch = batches.where(F.col("batch") == i).drop("batch")
-        reduce_into(spark, path, batch, ("movie_id",), merges.combine_moments, n_buckets)
-    return merges.stats_from_moments(read_keyed_or_empty(spark, path, batches.drop("batch").schema), items)
+    base = job_path(spark, folder, "incremental_item_stats", str(as_of_year))
+    table, reduce = f"{base}/table", merges.combine_moments
+    later = F.col("ts") >= ntz_literal(cutoff)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        moments = merges.decayed_moments(batch.withColumn("later", later), as_of_year, ("later",)).persist()
+        for i in (0, 1):
+            part = moments.where(F.col("later") == F.lit(bool(i))).drop("later")
+            merge_batch(spark, table, part, reduce, 2 * number + i)
+        moments.unpersist()
+
+    ratings = cleaning.clean_ratings(read_stream(spark, folder, "ratings", max_files_per_trigger))
+    each_batch(ratings, f"{base}/_checkpoint", merge, "append")
+    schema = "movie_id long, n_valid long, n long, mean double, m2 double"
+    return merges.stats_from_moments(read_keyed(spark, table, schema, reduce), inputs.catalogue(spark, folder))

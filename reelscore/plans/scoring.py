@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelscore.functions.scoring import excess_over
 from reelscore.operators import categories as cat_ops
 from reelscore.operators import items as item_ops
 from reelscore.operators import tags as tag_ops
 from reelscore.operators.allocation import top_k
 from reelscore.operators.distributions import count_below
 from reelscore.plans import inputs
-from reelscore.session import output_path
+from reelscore.session import job_path
 from reelscore.sources.files import read_parquet, write_csv, write_parquet
 
 
 def item_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Plain mean and count per rated item with its title; also exported as CSV."""
-    stats = inputs.raw_item_stats(spark, folder)
-    write_csv(stats, output_path(spark, "reports", "item_rating_stats"))
+    path = job_path(spark, folder, "item_rating_stats", "table")
+    write_parquet(inputs.raw_item_stats(spark, folder), path)
+    stats = read_parquet(spark, path)
+    write_csv(stats, job_path(spark, folder, "item_rating_stats", "csv"))
     return stats
 
 
@@ -37,7 +40,7 @@ def item_stats_decayed(spark: SparkSession, folder: str, as_of_year: int = 2018)
 
     Returns the saved table, so later steps read it instead of recomputing.
     """
-    path = output_path(spark, "analysis", f"item_stats_decayed_{as_of_year}")
+    path = job_path(spark, folder, "item_stats_decayed", str(as_of_year))
     write_parquet(inputs.decayed_item_stats(spark, folder, as_of_year), path)
     return read_parquet(spark, path)
 
@@ -269,7 +272,7 @@ def allocation_report(
     the saved table. Each part is also exported as a CSV report with a
     header (one file each: a report has at most one row per tag or genre).
     """
-    stats_path = output_path(spark, "analysis", f"item_stats_decayed_{as_of_year}")
+    stats_path = job_path(spark, folder, "allocation_report", "item_stats")
     write_parquet(inputs.decayed_item_stats(spark, folder, as_of_year), stats_path)
     stats = read_parquet(spark, stats_path)
     dictionary = inputs.dictionary(spark, folder)
@@ -277,8 +280,8 @@ def allocation_report(
     tags = tag_ops.allocate_tags_reliable(pairs, dictionary, threshold)
     members = cat_ops.category_members(stats, inputs.catalogue(spark, folder))
     genres = cat_ops.allocate_categories(members, n_categories)
-    write_csv(tags, output_path(spark, "reports", "tag_allocation"), single_file=True)
-    write_csv(genres, output_path(spark, "reports", "category_allocation"), single_file=True)
+    write_csv(tags, job_path(spark, folder, "allocation_report", "tags"), single_file=True)
+    write_csv(genres, job_path(spark, folder, "allocation_report", "genres"), single_file=True)
     tag_part = tags.select(
         F.lit("tag").alias("kind"),
         F.col("tag_id").alias("id"),
@@ -294,3 +297,30 @@ def allocation_report(
         "allocation",
     )
     return tag_part.unionByName(genre_part)
+
+
+def tag_allocation_by_year(
+    spark: SparkSession, folder: str, threshold: float = 2.5, min_relevance: float = 0.5
+) -> DataFrame:
+    """The reliability allocation with each calendar year as the anchor: how stable the tag shares are.
+
+    The relevant pairs are joined once to the statistics of all anchor years.
+    Scores that are equal up to rounding have no spread, so their tag is left out.
+    """
+    stats = item_ops.stats_by_anchor_year(inputs.valid_ratings(spark, folder))
+    stats = stats.join(inputs.catalogue(spark, folder).select("movie_id"), "movie_id")
+    pairs = tag_ops.relevant(inputs.labelled_relevance(spark, folder), min_relevance).select("movie_id", "tag_id")
+    scored = item_ops.with_popularity(pairs.join(stats, "movie_id"))
+    per_tag = tag_ops.score_summary(scored, "anchor", "tag_id").where(
+        F.col("sd_score") > F.abs("mean_score") * F.lit(1e-12)
+    )
+    ratio = F.col("mean_score") / F.col("sd_score")
+    kept = per_tag.withColumn("reliability", ratio).where(F.col("reliability") >= F.lit(float(threshold)))
+    excess = kept.withColumn("excess", excess_over("reliability", threshold))
+    # One row per kept tag and year reaches the window.
+    share = F.try_divide(F.col("excess"), F.sum("excess").over(Window.partitionBy("anchor"))) * F.lit(100.0)
+    return (
+        tag_ops.attach_tag_names(excess.withColumn("allocation", share), inputs.dictionary(spark, folder))
+        .select(F.col("anchor").alias("year"), "tag_id", "tag_name", "mean_score", "reliability", "allocation")
+        .orderBy("year", F.desc_nulls_last("allocation"), "tag_id")
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.reelscore.output.dir"
@@ -63,3 +65,13 @@ def output_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Path of one output table below :func:`output_root`."""
     return "/".join([output_root(spark), *parts])
+
+
+def job_path(spark: SparkSession, folder: str, job: str, *parts: str) -> str:
+    """Path of a table that ``job`` writes for the input ``folder``.
+
+    Every job and input has a folder of its own, so no job replaces what another
+    one returned.
+    """
+    source = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return output_path(spark, source, job, *parts)

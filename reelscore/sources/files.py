@@ -12,11 +12,21 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written the table at ``path`` completely."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def write_parquet(df: DataFrame, path: str) -> str:
     """Save ``df`` as Parquet at ``path``, replacing the earlier output there.
 
-    Spark's commit protocol only publishes files of finished tasks, so a job
-    that stops part way leaves the earlier table, and a rerun replaces it.
+    The earlier table goes before the new one is complete: after a stop, rerun
+    the job.
     """
     df.write.mode("overwrite").parquet(path)
     return path
@@ -50,13 +60,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Scan a CSV export with a header, typing its fields by ``schema``.
 
-    Fields that fail to parse become NULL instead of failing the job.
+    Fields that fail to parse become NULL instead of failing the job. Only text
+    can hold line breaks, so files of numbers alone are split over many tasks.
     """
+    has_text = any(isinstance(field.dataType, T.StringType) for field in schema)
     return (
         spark.read.schema(schema)
+        .option("multiLine", has_text)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", "\0")  # an empty field is NULL, "" is empty text
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

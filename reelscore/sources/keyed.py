@@ -1,170 +1,79 @@
-"""A keyed table stored in hash buckets, merged in place bucket by bucket.
+"""A keyed table kept as a log of merged batches.
 
-Without a table format that offers MERGE, a merge would rewrite the whole
-target for every batch. Here the target is partitioned by a hash bucket of
-its key: a merge reads only the buckets its batch touches, merges them with
-the batch, and swaps those buckets in with dynamic partition overwrite. Work per merge is proportional to the
-touched buckets, not to the table.
+A merge writes its rows to a folder of their own and touches nothing else, so
+its cost follows the batch and all tasks write at once. Readers bring the
+committed batches down to one row per key. After ``SNAPSHOT_EVERY`` batches the
+reduced table is written as a snapshot, which later reads start from.
+
+A stop at any point leaves at most one folder without its success marker.
+Readers skip it and the next attempt replaces it: no merged row is lost. One
+job at a time may merge into a table.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BUCKET = "bucket"
-NEW = "__new"
-
-# What Spark says when there is no folder or no file in it; other faults are raised.
-NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
-def bucket_of(keys: Sequence[str], n_buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(n_buckets))).cast("int")
-
+BATCH = "__batch"
+SNAPSHOT_EVERY = 32
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table without its bucket column, or None if there is none yet."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException as error:
-        if error.getCondition() in NO_TABLE:
-            return None
-        raise
+Reducer = Callable[[DataFrame], DataFrame]
 
 
-def read_keyed_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The stored table, or an empty one with ``schema`` if no row was ever merged."""
-    stored = read_keyed(spark, path)
-    return spark.createDataFrame([], schema) if stored is None else stored
+def committed(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """Numbers of the complete ``kind=N`` folders below ``path``, smallest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{kind}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found or [])
 
 
-def write_keyed(df: DataFrame, path: str, keys: Sequence[str], n_buckets: int = 16) -> None:
-    """Write ``df`` (one row per key) as a new bucketed table, replacing earlier output."""
-    bucket = bucket_of(keys, n_buckets)
-    df.withColumn(BUCKET, bucket).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def newest_by_key(*keys: str) -> Reducer:
+    """A reducer that keeps each key's row of the last batch that has one."""
 
+    def reduce(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*keys, BATCH)]
+        newest = F.max(F.struct(BATCH, *values)).alias("r")
+        return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
 
-def replace_by_key(keys: Sequence[str]) -> Callable[..., DataFrame]:
-    """A reducer for :func:`reduce_into` where a batch row replaces the stored row of its key.
+    return reduce
 
-    Batches must hold at most one row per key (as aggregation updates do).
-    Re-applying a batch gives the same table.
-    """
-    key_cols = list(keys)
 
-    def reduce(rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-        values = [c for c in rows.columns if c not in (*key_cols, *extra_keys, NEW)]
-        best = F.max(F.struct(F.col(NEW), *[F.col(c) for c in values])).alias("r")
-        return rows.groupBy(*extra_keys, *key_cols).agg(best).select(
-            *extra_keys, *key_cols, *[F.col(f"r.{c}").alias(c) for c in values]
-        )
+def read_keyed(spark: SparkSession, path: str, schema: StructType | str, reduce: Reducer) -> DataFrame:
+    """The table with one row per key; empty if no batch was merged yet."""
+    snapshots = committed(spark, path, "snapshot")[-1:]
+    later = [i for i in committed(spark, path, "batch") if not snapshots or i > snapshots[0]]
+    folders = [(i, f"{path}/snapshot={i}") for i in snapshots] + [(i, f"{path}/batch={i}") for i in later]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    parts = [spark.read.schema(schema).parquet(folder).withColumn(BATCH, F.lit(i)) for i, folder in folders]
+    return reduce(functools.reduce(DataFrame.unionByName, parts))
 
-    return reduce
 
+def merge_batch(spark: SparkSession, path: str, batch: DataFrame, reduce: Reducer, number: int | None = None) -> None:
+    """Add ``batch`` to the table at ``path``.
 
-def reduce_into(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    reduce: Callable[..., DataFrame],
-    n_buckets: int = 16,
-) -> None:
-    """Merge ``batch`` into the bucketed table at ``path`` by reducing rows per key.
-
-    ``reduce(rows, extra_keys)`` keeps one row per key of ``rows`` (stored
-    and new rows together, new ones marked by a ``__new`` column of 1) and
-    must carry ``extra_keys`` through its grouping. Stored and new rows are
-    clustered by bucket once; grouping by (bucket, key) reuses that
-    clustering, so a merge costs one shuffle, and the write finds each
-    bucket in one task.
-    """
-    bucket = bucket_of(keys, n_buckets)
-    new_rows = batch.withColumn(BUCKET, bucket).withColumn(NEW, F.lit(1))
-    if read_keyed(spark, path) is None:
-        # No table yet: the batch alone makes it, no bucket list needed.
-        rows = new_rows
-        writer_mode = {}
-    else:
-        touched = _touched_buckets(spark, path, batch, keys, n_buckets)
-        if not touched:
-            return
-        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).withColumn(NEW, F.lit(0))
-        rows = old.unionByName(new_rows.select(*old.columns))
-        writer_mode = {"partitionOverwriteMode": "dynamic"}
-    merged = reduce(rows.repartition(BUCKET), (BUCKET,))
-    if NEW in merged.columns:
-        merged = merged.drop(NEW)
-    merged.write.mode("overwrite").options(**writer_mode).partitionBy(BUCKET).parquet(path)
-
-
-def stored_buckets(spark: SparkSession, path: str) -> set[int]:
-    """Bucket numbers present in the table (from its file paths)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException as error:
-        if error.getCondition() in NO_TABLE:
-            return set()
-        raise
-    out = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith(f"{BUCKET}="):
-                out.add(int(part.split("=", 1)[1]))
-    return out
-
-
-def _touched_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], n_buckets: int) -> list[int]:
-    existing = stored_buckets(spark, path)
-    if existing and max(existing) >= n_buckets:
-        raise ValueError(f"{path} was built with more than {n_buckets} buckets; merge with its own bucket count")
-    bucket = bucket_of(keys, n_buckets)
-    return [r[0] for r in batch.select(bucket.alias(BUCKET)).distinct().collect()]
-
-
-def merge_into(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    n_buckets: int = 16,
-) -> None:
-    """Merge ``batch`` into the bucketed table at ``path`` with ``merge(target, batch)``.
-
-    ``merge`` must combine rows per key. The list of touched buckets is at
-    most ``n_buckets`` integers. A table keeps the bucket count it was
-    created with; every merge must pass the same one. Choose ``n_buckets``
-    so that a bucket holds a few hundred megabytes (thousands of buckets for
-    a very large table); small incremental batches then rewrite only a small
-    share of the table.
+    ``number`` names the batch: one that was merged before is left alone, so a
+    retry changes nothing. Without it the batch comes after all earlier ones.
+    ``reduce`` must be the reducer that readers use.
     """
-    touched = _touched_buckets(spark, path, batch, keys, n_buckets)
-    if not touched:
-        return
-    bucket = bucket_of(keys, n_buckets)
-    if read_keyed(spark, path) is None:
-        first = merge(batch.limit(0), batch).withColumn(BUCKET, bucket)
-        # One row per key after the merge, so clustering by bucket cannot
-        # skew; it gives one file per bucket.
-        first.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    # Dynamic partition overwrite writes the new buckets into its own staging
-    # folder and swaps them in at job commit, after every task has read the
-    # old files, so the job may read the buckets it replaces. A job that
-    # fails before the commit leaves the table as it was.
-    (
-        merge(current, batch)
-        .withColumn(BUCKET, bucket)
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    done, snapshots = committed(spark, path, "batch"), committed(spark, path, "snapshot")
+    if number is None:
+        number = max([-1, *done, *snapshots]) + 1
+    if number not in done:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={number}")
+    if number - max([-1, *snapshots]) >= SNAPSHOT_EVERY:
+        read_keyed(spark, path, batch.schema, reduce).write.mode("overwrite").parquet(f"{path}/snapshot={number}")
+
+
+def merge_all(
+    spark: SparkSession, path: str, batches: Sequence[DataFrame], reduce: Reducer
+) -> DataFrame:
+    """Merge ``batches`` one after another and return the table."""
+    for batch in batches:
+        merge_batch(spark, path, batch, reduce)
+    return read_keyed(spark, path, batches[0].schema, reduce)

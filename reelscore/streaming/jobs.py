@@ -7,9 +7,8 @@ point followed by a restart neither loses nor repeats rows.
 
 Running aggregates are kept in Spark's state store. Per-item results use
 update output mode: each micro-batch emits only the items whose totals
-changed, and ``foreachBatch`` merges them into a table bucketed by item, so
-a micro-batch rewrites only the buckets it touches. A batch that is retried
-after a failure replaces the same rows with the same values.
+changed, and ``foreachBatch`` adds them to a keyed table under the batch's
+number, so a batch that is retried after a failure counts once.
 """
 
 from __future__ import annotations
@@ -23,39 +22,24 @@ from reelscore.functions.time import month_start
 from reelscore.operators import cleaning
 from reelscore.operators import hotness as hot_ops
 from reelscore.plans import inputs
-from reelscore.plans.merges import source_tag
 from reelscore.schemas import DEFAULT_AS_OF
-from reelscore.session import output_path
-from reelscore.sources.files import read_parquet, write_parquet
-from reelscore.sources.keyed import read_keyed_or_empty, reduce_into, replace_by_key
+from reelscore.session import job_path
+from reelscore.sources.files import read_parquet
+from reelscore.sources.keyed import merge_batch, newest_by_key, read_keyed
+from reelscore.streaming.running import each_batch, run_available
 from reelscore.streaming.sources import read_stream
 
 
 def _locations(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
-    base = output_path(spark, "stream", source_tag(folder), job)
+    base = job_path(spark, folder, f"stream_{job}")
     return f"{base}/table", f"{base}/_checkpoint"
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _replace_each_batch(df: DataFrame, checkpoint: str, finish, mode: str = "complete") -> None:
-    """Run aggregate ``df``; every micro-batch hands its output rows to ``finish``."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        finish(batch)
-
-    query = (
-        df.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .foreachBatch(run)
-        .start()
-    )
-    _run(query)
+def _keep_newest(df: DataFrame, places: tuple[str, str], key: str) -> DataFrame:
+    """Run aggregate ``df`` and return the table of its newest row per ``key``."""
+    spark, (table, checkpoint), reduce = df.sparkSession, places, newest_by_key(key)
+    each_batch(df, checkpoint, lambda batch, i: merge_batch(spark, table, batch, reduce, i), "update")
+    return read_keyed(spark, table, df.schema, reduce)
 
 
 def stream_ingest_ratings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
@@ -66,49 +50,35 @@ def stream_ingest_ratings(spark: SparkSession, folder: str, max_files_per_trigge
     """
     table, checkpoint = _locations(spark, folder, "ratings")
     cleaned = cleaning.clean_ratings(read_stream(spark, folder, "ratings", max_files_per_trigger))
-    query = (
+    run_available(
         cleaned.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table)
+        .option("path", table)
     )
-    _run(query)
     return read_parquet(spark, table)
 
 
-def stream_item_stats(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1000, n_buckets: int = 16
-) -> DataFrame:
+def stream_item_stats(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Running plain mean and count of valid ratings per item, with titles.
 
-    Ratings are aggregated by movie id in the state store; titles come from
-    the static items table when each batch's result is written, so unknown
-    ids drop out exactly as in the batch statistics.
+    Ratings are aggregated by movie id in the state store; titles are joined to
+    the table's rows, so unknown ids drop out exactly as in the batch statistics.
     """
-    table, checkpoint = _locations(spark, folder, f"item_stats_{n_buckets}b")
     cleaned = cleaning.clean_ratings(read_stream(spark, folder, "ratings", max_files_per_trigger))
     running = cleaned.groupBy("movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")
     )
-    items = inputs.catalogue(spark, folder).select("movie_id", "title")
-
-    def finish(batch: DataFrame) -> None:
-        out = batch.join(items, "movie_id", "inner").select("movie_id", "title", "avg_rating", "n_ratings")
-        reduce_into(spark, table, out, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
-
-    _replace_each_batch(running, checkpoint, finish, "update")
-    schema = "movie_id long, title string, avg_rating double, n_ratings long"
-    return read_keyed_or_empty(spark, table, schema).select("movie_id", "title", "avg_rating", "n_ratings")
+    stats = _keep_newest(running, _locations(spark, folder, "item_stats"), "movie_id")
+    titled = stats.join(inputs.catalogue(spark, folder), "movie_id", "inner")
+    return titled.select("movie_id", "title", "avg_rating", "n_ratings")
 
 
 def stream_yearly_tag_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Running count of cleaned user tags per UTC calendar year."""
-    table, checkpoint = _locations(spark, folder, "yearly_tag_counts")
     cleaned = cleaning.clean_user_tags(read_stream(spark, folder, "user_tags", max_files_per_trigger))
     running = cleaned.groupBy(F.year("ts").alias("year")).agg(F.count("tag").alias("n_tags"))
-    _replace_each_batch(running, checkpoint, lambda batch: write_parquet(batch, table))
-    return read_parquet(spark, table).orderBy("year")
+    return _keep_newest(running, _locations(spark, folder, "yearly_tag_counts"), "year").orderBy("year")
 
 
 def stream_engagement_hotness(
@@ -116,7 +86,6 @@ def stream_engagement_hotness(
     folder: str,
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
     max_files_per_trigger: int | None = 1000,
-    n_buckets: int = 16,
 ) -> DataFrame:
     """Engagement hotness per movie from the newest counter reading seen so far.
 
@@ -125,47 +94,30 @@ def stream_engagement_hotness(
     change nothing. The table holds these readings; hotness is computed from
     them on return, so each run may ask for another ``as_of``.
     """
-    table, checkpoint = _locations(spark, folder, f"newest_readings_{n_buckets}b")
     readings = read_stream(spark, folder, "movie_counters", max_files_per_trigger)
     newest = hot_ops.latest_reading(readings)
-
-    def finish(batch: DataFrame) -> None:
-        reduce_into(spark, table, batch, ("movie_id",), replace_by_key(("movie_id",)), n_buckets)
-
-    _replace_each_batch(newest, checkpoint, finish, "update")
-    stored = read_keyed_or_empty(spark, table, newest.schema)
+    stored = _keep_newest(newest, _locations(spark, folder, "engagement_hotness"), "movie_id")
     return hot_ops.engagement_hotness(stored, as_of).select("movie_id", "snapshot_at", "weighted_count", "weeks", "hotness")
 
 
 def stream_monthly_ratings_watermarked(
     spark: SparkSession, folder: str, delay: str = "60 days", max_files_per_trigger: int | None = 1000
 ) -> DataFrame:
-    """Monthly counts of valid ratings with an event-time watermark.
-
-    The watermark trails the latest month seen by ``delay``; ratings of a
-    month older than the watermark arrive too late and are dropped, and a
-    month's count is final (appended once) when the watermark passes it.
-    The ratings file is ordered by user, not time, so with several
-    micro-batches the dropped share can be large: that is the cost of
-    bounding the state, which holds only the months still open.
+    """Monthly counts of valid ratings so far, without those that arrive too late.
+
+    The watermark trails the latest month seen by ``delay``. Months behind it are
+    final and leave the state; ratings of such a month in a later batch are
+    dropped. Months still open are in the result with their count so far. Files
+    must arrive roughly in time order: in files ordered by user every month is
+    spread over all of them, and most ratings after the first batch are late.
     """
-    table, checkpoint = _locations(spark, folder, "monthly_watermarked")
     cleaned = cleaning.clean_ratings(read_stream(spark, folder, "ratings", max_files_per_trigger))
-    period = month_start("ts")
     counts = (
-        cleaned.withColumn("period", period)
+        cleaned.withColumn("period", month_start("ts"))
         .withColumn("event_month", F.timestamp_seconds(F.unix_timestamp(F.col("period"))))
         .withWatermark("event_month", delay)
         .groupBy("event_month", "period")
         .agg(F.count(F.lit(1)).alias("n_ratings"))
         .select("period", "n_ratings")
     )
-    query = (
-        counts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table)
-    )
-    _run(query)
-    return read_parquet(spark, table).orderBy("period")
+    return _keep_newest(counts, _locations(spark, folder, "monthly_ratings_watermarked"), "period").orderBy("period")

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from reelscore.operators import merges as merge_ops
 from reelscore.operators.profiling import sample_rows
 from reelscore.plans import distributions, inputs
-from reelscore.plans.merges import split_batches
+from reelscore.plans.merges import incremental_item_stats, split_batches
+from reelscore.sources import keyed
+from reelscore.sources.keyed import merge_all, merge_batch, newest_by_key, read_keyed
 from reelscore.sources.tables import read_raw
 from reelscore.streaming import jobs
 
@@ -115,43 +117,43 @@ def test_watermarked_counts_never_exceed_true_counts(spark, sf0001, parted):
     assert sum(got.values()) < sum(true.values())
 
 
-def test_latest_ratings_merge_is_split_and_order_invariant(spark, sf0001):
+@pytest.mark.parametrize("files_per_batch", [1, 4])
+def test_watermarked_counts_of_ordered_files_are_whole(spark, scratch_dir, files_per_batch):
+    spark.conf.set("spark.reelscore.output.dir", tempfile.mkdtemp(prefix="stream-out-"))
+    for i in range(4):  # one quarter of 2010 a file, in order
+        start = 1262304000 + i * 90 * 86400
+        rows = spark.range(180).selectExpr("id AS user_id", "1L AS movie_id", "4.0D AS rating", f"{start} + id * 43200 AS epoch")
+        rows.coalesce(1).write.parquet(os.path.join(scratch_dir, "w", str(i)))
+        (part,) = [f for f in os.listdir(os.path.join(scratch_dir, "w", str(i))) if f.endswith(".parquet")]
+        target = os.path.join(scratch_dir, f"ratings-{i}.parquet")
+        shutil.copy(os.path.join(scratch_dir, "w", str(i), part), target)
+        os.utime(target, (start, start))
+    got = jobs.stream_monthly_ratings_watermarked(spark, scratch_dir, max_files_per_trigger=files_per_batch)
+    counts = [r.n_ratings for r in got.collect()]
+    assert len(counts) == 12 and sum(counts) == 720 and counts[:2] == [62, 56]
+
+
+def test_latest_ratings_merge_is_split_and_order_invariant(spark, sf0001, scratch_dir):
     valid = inputs.valid_ratings(spark, sf0001)
-    empty = valid.limit(0)
-    one = merge_ops.merge_latest_ratings(empty, valid)
+    one = merge_ops.latest_ratings(valid)
     batches = split_batches(valid, 4)
-    target = empty
-    for b in reversed(batches):
-        target = merge_ops.merge_latest_ratings(target, b)
-    target = merge_ops.merge_latest_ratings(target, batches[1])  # re-merging changes nothing
+    # Re-merging a batch changes nothing.
+    merged = merge_all(spark, scratch_dir, [*reversed(batches), batches[1]], merge_ops.latest_ratings)
     cols = ["user_id", "movie_id", "rating", "ts"]
-    assert _rows(target, cols) == _rows(one, cols)
+    assert _rows(merged, cols) == _rows(one, cols)
     assert one.count() == valid.select("user_id", "movie_id").distinct().count()
 
 
-def test_counter_merge_keeps_newest(spark, sf0001):
+def test_counter_merge_keeps_newest(spark, sf0001, scratch_dir):
     counters = read_raw(spark, sf0001, "movie_counters")
-    empty = counters.limit(0)
-    target = empty
-    for b in split_batches(counters, 3)[::-1]:
-        target = merge_ops.merge_newest_readings(target, b)
+    target = merge_all(spark, scratch_dir, split_batches(counters, 3)[::-1], merge_ops.newest_readings)
     newest = counters.groupBy("movie_id").agg(F.max("snapshot_at").alias("m"))
     got = {r.movie_id: r.snapshot_at for r in target.collect()}
     assert got == {r.movie_id: r.m for r in newest.collect()}
 
 
-def test_incremental_moments_match_one_pass(spark, sf0001):
-    from reelscore.operators import items
-
-    valid = inputs.valid_ratings(spark, sf0001)
-    movies = inputs.catalogue(spark, sf0001)
-    parts = split_batches(valid, 5)
-    stored = merge_ops.decayed_moments(parts[0])
-    for p in parts[1:]:
-        stored = merge_ops.merge_moments(stored, merge_ops.decayed_moments(p))
-    stored = merge_ops.merge_moments(stored, merge_ops.decayed_moments(valid.limit(0)))  # empty batch
-    got = {r.movie_id: r for r in merge_ops.stats_from_moments(stored, movies).collect()}
-    want = {r.movie_id: r for r in items.item_stats_decayed(valid, movies).collect()}
+def _assert_same_stats(got, want):
+    got, want = ({r.movie_id: r for r in df.collect()} for df in (got, want))
     assert got.keys() == want.keys()
     for k, w in want.items():
         g = got[k]
@@ -163,6 +165,48 @@ def test_incremental_moments_match_one_pass(spark, sf0001):
                 assert math.isclose(g[c], w[c], rel_tol=1e-9, abs_tol=1e-12), (k, c)
 
 
+def test_incremental_moments_match_one_pass(spark, sf0001, scratch_dir):
+    from reelscore.operators import items
+
+    valid = inputs.valid_ratings(spark, sf0001)
+    movies = inputs.catalogue(spark, sf0001)
+    parts = [*split_batches(valid, 5), valid.limit(0)]  # an empty batch changes nothing
+    stored = merge_all(spark, scratch_dir, [merge_ops.decayed_moments(p) for p in parts], merge_ops.combine_moments)
+    _assert_same_stats(merge_ops.stats_from_moments(stored, movies), items.item_stats_decayed(valid, movies))
+
+
+def test_incremental_stats_read_new_files_only(spark, sf0001, scratch_dir):
+    from reelscore.operators import items
+
+    _copy_in_parts(spark, sf0001, "ratings", scratch_dir, 2)
+    shutil.copy(os.path.join(sf0001, "movies.parquet"), scratch_dir)
+    second, aside = os.path.join(scratch_dir, "ratings-1.parquet"), os.path.join(tempfile.mkdtemp(), "later.parquet")
+    shutil.move(second, aside)
+    first_run = incremental_item_stats(spark, scratch_dir).collect()
+    assert first_run == incremental_item_stats(spark, scratch_dir).collect()
+    shutil.move(aside, second)
+    want = items.item_stats_decayed(inputs.valid_ratings(spark, sf0001), inputs.catalogue(spark, sf0001))
+    _assert_same_stats(incremental_item_stats(spark, scratch_dir), want)
+
+
+def test_a_stopped_merge_loses_nothing(spark, scratch_dir, monkeypatch):
+    reduce = newest_by_key("k")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k int, v int")
+    read = lambda: {r.k: r.v for r in read_keyed(spark, scratch_dir, "k int, v int", reduce).collect()}
+    merge_batch(spark, scratch_dir, rows((1, 1), (2, 1)), reduce, 0)
+    merge_batch(spark, scratch_dir, rows((2, 2), (3, 2)), reduce, 1)
+    os.remove(os.path.join(scratch_dir, "batch=1", "_SUCCESS"))  # as if stopped during the commit
+    assert read() == {1: 1, 2: 1}
+    merge_batch(spark, scratch_dir, rows((2, 2), (3, 2)), reduce, 1)
+    merge_batch(spark, scratch_dir, rows((2, 9)), reduce, 1)  # merged before: left alone
+    assert read() == {1: 1, 2: 2, 3: 2}
+    monkeypatch.setattr(keyed, "SNAPSHOT_EVERY", 2)
+    for i in range(2, 7):
+        merge_batch(spark, scratch_dir, rows((2, i), (i + 10, i)), reduce)
+        assert read() == {1: 1, 2: i, 3: 2, **{j + 10: j for j in range(2, i + 1)}}
+    assert keyed.committed(spark, scratch_dir, "snapshot")
+
+
 def test_sample_is_a_seeded_bounded_submultiset(spark, sf001):
     valid = inputs.valid_ratings(spark, sf001)
     n = valid.count()
@@ -204,19 +248,3 @@ def test_sketches_within_bounds(spark, odd):
         below = sum(v < row.value for v in values) / len(values)
         at_or_below = sum(v <= row.value for v in values) / len(values)
         assert below <= row.p + 0.01 and at_or_below >= row.p - 0.01
-
-
-def test_moment_reducer_equals_join_merge(spark, sf0001):
-    valid = inputs.valid_ratings(spark, sf0001)
-    old_part, new_part = split_batches(valid, 2)
-    stored = merge_ops.decayed_moments(old_part)
-    batch = merge_ops.decayed_moments(new_part)
-    joined = {r.movie_id: r for r in merge_ops.merge_moments(stored, batch).collect()}
-    rows = stored.withColumn("__new", F.lit(0)).unionByName(batch.withColumn("__new", F.lit(1)))
-    reduced = {r.movie_id: r for r in merge_ops.combine_moments(rows).collect()}
-    assert joined.keys() == reduced.keys()
-    for k, j in joined.items():
-        r = reduced[k]
-        assert (r.n_valid, r.n) == (j.n_valid, j.n)
-        for c in ("mean", "m2"):
-            assert (r[c] is None and j[c] is None) or math.isclose(r[c], j[c], rel_tol=1e-12, abs_tol=1e-12)
