@@ -15,6 +15,7 @@ KEYS = 8
 STEP = 16  # words that a window scores, after as many words of context
 SPAN = 2 * STEP
 CAUSAL = np.where(np.arange(SPAN)[None, :] <= np.arange(STEP)[:, None] + STEP, 0.0, -np.inf).astype("float32")
+LARGEST = 60.0
 WINDOWS_AT_ONCE = 512
 
 
@@ -68,16 +69,19 @@ class Mixer:
         values, keys, queries, scale, bias = self.tables
         ids = w.inputs[part]
         v, k, q = values[ids], keys[ids], queries[ids[:, STEP:]]
-        scores = q @ k.transpose(0, 2, 1)
+        scores = np.clip(q @ k.transpose(0, 2, 1), -LARGEST, LARGEST)  # so that exp stays finite
         scores += CAUSAL
-        scores += np.where(w.outside[part], np.float32(-np.inf), np.float32(0))[:, None, :]
-        scores -= scores.max(2, keepdims=True)
+        outside = w.outside[part]
+        begins = np.flatnonzero(outside[:, 0])
+        scores[begins] += np.where(outside[begins], np.float32(-np.inf), np.float32(0))[:, None, :]
         weights = np.exp(scores, out=scores)
-        weights /= weights.sum(2, keepdims=True)
+        weights /= weights @ np.ones((SPAN, 1), weights.dtype)
         mixed = weights @ v
         logits = scale * mixed + bias
-        logits = np.exp(logits - logits.max(2, keepdims=True))
-        return ids, v, k, q, weights, mixed, logits / logits.sum(2, keepdims=True)
+        logits -= logits.max(2, keepdims=True)
+        shares = np.exp(logits, out=logits)
+        shares /= shares @ np.ones((len(bias), 1), shares.dtype)
+        return ids, v, k, q, weights, mixed, shares
 
     def probabilities(self, w: Windows, chances: np.ndarray) -> np.ndarray:
         """The mixture's probability of each output; ``chances``: its probability in each distribution."""
@@ -97,7 +101,7 @@ class Mixer:
             ids, v, k, q, weights, mixed, shares = self.attend(w, part)
             own = shares * chances[w.outputs[part]]
             error = (own / own.sum(2, keepdims=True) - shares) * w.real[part][:, :, None]
-            step = rate / max(1, w.real[part].sum())
+            step = float(rate / max(1, w.real[part].sum()))
             on_mixed = scale * error
             on_weights = on_mixed @ v.transpose(0, 2, 1)
             on_scores = weights * (on_weights - (weights * on_weights).sum(2, keepdims=True))
@@ -108,4 +112,6 @@ class Mixer:
                 (keys, ids, on_scores.transpose(0, 2, 1) @ q),
                 (queries, ids[:, STEP:], on_scores @ k),
             ):
-                np.add.at(table, where.ravel(), step * change.reshape(-1, table.shape[1]))
+                width = table.shape[1]  # numbers one by one: numpy adds whole rows far slower
+                places = where.reshape(-1, 1) * width + np.arange(width)
+                np.add.at(table.reshape(-1), places.ravel(), (step * change).ravel().astype(table.dtype, copy=False))

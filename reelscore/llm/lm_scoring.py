@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelscore.llm.attention import INPUTS, Mixer, Windows
 from reelscore.llm.documents import WORD, result_schema, text_key
-from reelscore.llm.subwords import SubwordIds
+from reelscore.llm.subwords import shared_subword_ids
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 END = ""  # stands for a text's end among the words
@@ -35,10 +35,11 @@ SEEN_BEFORE = 0.6
 class Spelling:
     """Probability of a word from pairs of neighbouring subwords, counted once per vocabulary word."""
 
-    def __init__(self, ids_of: SubwordIds, words: list[str], n_ids: int = 50_257):
+    def __init__(self, words: list[list[int]], n_ids: int = 50_257):
+        """``words``: the ids of each word."""
         stop = n_ids  # ends each word and stands before it
-        spelled = [np.concatenate(([stop], ids_of(" " + w).astype("int64"), [stop])) for w in words] or [np.array([stop, stop])]
-        before, after = np.concatenate([s[:-1] for s in spelled]), np.concatenate([s[1:] for s in spelled])
+        after = np.array([i for ids in words or [[]] for i in (*ids, stop)], "int64")
+        before = np.append(stop, after[:-1])
         self.base = stop + 1
         self.pairs, self.times = np.unique(before * self.base + after, return_counts=True)
         self.single = (np.bincount(after, minlength=self.base) + 0.5) / (len(after) + 0.5 * self.base)
@@ -61,12 +62,14 @@ class Spelling:
 class Knowledge:
     """What the scorers need: vocabulary, counts, distributions per group, spelling and the attention model.
 
-    Row 0 of ``chances`` is for all words outside the vocabulary together.
+    Row 0 of ``chances`` is for all words outside the vocabulary together. A word's
+    input comes from its first subword; 1 is the start of a text and 0 a word outside
+    the vocabulary.
     """
 
     def __init__(self, words: list[str], counts: np.ndarray, group_sizes: np.ndarray, tokenizer: str):
         """``counts``: words x groups."""
-        ids_of = SubwordIds(tokenizer)
+        ids_of = shared_subword_ids(tokenizer)
         self.tokenizer = tokenizer
         self.rows = {w.encode(): i + 1 for i, w in enumerate(words)}
         self.counts = np.append(0, counts.sum(1))
@@ -75,25 +78,20 @@ class Knowledge:
         general = every.sum(1) + 1e-3
         general /= general.sum()
         self.chances = ((every + SMOOTHING * general[:, None]) / (every.sum(0) + SMOOTHING)).astype("float32")
-        self.inputs = np.array([0, *(first_id(ids_of, w) for w in words)], "int32")
+        spelled = [ids_of.encode(" " + w) if w != END else [] for w in words]
+        self.inputs = np.array([0, *(2 + (ids or [0])[0] % (INPUTS - 2) for ids in spelled)], "int32")
         seen = np.zeros((INPUTS, len(group_sizes)))
         np.add.at(seen, self.inputs, every)
         evidence = np.log((seen + 1) / (seen.sum(0) + INPUTS))
-        self.spelling = Spelling(ids_of, [w for w in words if w != END])
+        self.spelling = Spelling([ids for ids in spelled if ids])
         self.mixer = Mixer(evidence - evidence.mean(1, keepdims=True), np.log(every.sum(0) / every.sum()))
 
 
-def first_id(ids_of: SubwordIds, word: str) -> int:
-    """The model's input for a word; 1 is the start of a text and 0 a word outside the vocabulary."""
-    ids = ids_of(" " + word) if word else [0]
-    return 2 + int(ids[0]) % (INPUTS - 2)
-
-
 class Reader:
     """Turns texts into the model's inputs and the chances of their words."""
 
     def __init__(self, known: Knowledge):
-        self.known, self.ids_of, self.spelled = known, SubwordIds(known.tokenizer), {}
+        self.known, self.ids_of, self.spelled = known, shared_subword_ids(known.tokenizer), {}
 
     def spell(self, texts: list[list[str]]) -> list[list[dict]]:
         """Each word with its probability when spelled."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm.documents import result_schema
-from reelscore.llm.subwords import SubwordIds
+from reelscore.llm.subwords import shared_subword_ids
 
 DOCS_AT_ONCE = 500
 
@@ -94,7 +94,7 @@ def pack_documents(
     schema = result_schema(rows, columns + ", token_ids array<int>" * with_ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, sequences = SubwordIds(tokenizer), OpenSequences(length, open_sequences)
+        ids_of, sequences = shared_subword_ids(tokenizer), OpenSequences(length, open_sequences)
         first_sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):

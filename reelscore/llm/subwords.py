@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import tiktoken
@@ -50,3 +51,9 @@ class SubwordIds:
     def __call__(self, text: str) -> np.ndarray:
         first, *rest = BETWEEN_WORDS.split(text) if OTHER_BLANKS.search(text) else text.split(" ")
         return np.frombuffer(array("I", self.encode(first)).tobytes() + b"".join(map(self.words.__getitem__, rest)), "<u4")
+
+
+@lru_cache(maxsize=1)
+def shared_subword_ids(path: str) -> SubwordIds:
+    """One instance for all tasks of a Python worker, so later tasks know the words of earlier ones."""
+    return SubwordIds(path)
