@@ -25,7 +25,6 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 END = ""  # stands for a text's end among the words
 SMOOTHING = 100.0
 DOCS_AT_ONCE = 200
-LEARN_ONE_IN = 8
 LAST = (1 << 63) - 1
 # A word outside the vocabulary is taken for one of the training texts' other
 # words with this chance, else for a new one.
@@ -134,7 +133,7 @@ def least_count(totals: DataFrame, vocabulary: int) -> int:
 
 
 def train(rows: DataFrame, known: Knowledge) -> None:
-    """Train the attention model on one window in eight of every training text.
+    """Train the attention model on every window of every training text.
 
     Each task takes gradient steps over its texts, and the tasks' tables are
     averaged, weighted by their words, in two levels of groups of tasks.
@@ -148,11 +147,7 @@ def train(rows: DataFrame, known: Knowledge) -> None:
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 _, vocabulary, inputs, sizes = reader.read(batch.column(0).slice(at, DOCS_AT_ONCE).to_pylist())
-                windows = Windows(inputs, sizes)
-                chosen = np.arange(at % LEARN_ONE_IN, len(windows), LEARN_ONE_IN)
-                for name in ("inputs", "outside", "outputs", "real"):
-                    setattr(windows, name, getattr(windows, name)[chosen])
-                mixer.learn(windows, shared.value.chances[vocabulary], rate=2.0 / math.sqrt(1 + words / 1e6))
+                mixer.learn(Windows(inputs, sizes), shared.value.chances[vocabulary], rate=2.0 / math.sqrt(1 + words / 1e6))
                 words += len(inputs)
         if words:
             level = TaskContext.get().partitionId() % 256

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelscore.llm.attention import STEP, Mixer, Windows
-from reelscore.llm.lm_scoring import score_texts
+from reelscore.llm.lm_scoring import END, Knowledge, score_texts, train
 from tests.llm.conftest import odd_rows, table
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -83,6 +83,20 @@ def test_gradient_steps_follow_the_slope():
         table[...] = old
 
 
+def test_every_word_of_a_training_text_is_learnt_from(spark):
+    words = [a + b for a in "bcdfghklmn" for b in "aeiou"] * 12
+    kinds = sorted(set(words))
+    counts = np.random.default_rng(5).integers(1, 90, (len(kinds) + 1, 2)).astype("float64")
+    known = Knowledge([*kinds, END], counts, counts.sum(0), FILE)
+    for i, word in enumerate(kinds):  # each word an input of its own
+        known.inputs[known.rows[word.encode()]] = 10 + i
+    before = known.mixer.tables[0].copy()
+    text = " ".join(sorted(words))
+    train(spark.createDataFrame([(text,)], "text string"), known)
+    changed = np.flatnonzero((known.mixer.tables[0] != before).any(1))
+    assert set(range(10, 10 + len(kinds))) <= set(changed.tolist())
+
+
 def test_held_out_texts_in_two_languages_beat_word_frequencies(spark):
     rng = random.Random(4)
     words = [[f"{a}{b}" for a in "bcdfghklmn" for b in ends] for ends in (["an", "ur", "osk", "elt"], ["io", "esse", "ata", "ucci"])]
