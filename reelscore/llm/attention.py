@@ -86,8 +86,9 @@ class Mixer:
     def probabilities(self, w: Windows, chances: np.ndarray) -> np.ndarray:
         """The mixture's probability of each output; ``chances``: its probability in each distribution."""
         found = np.zeros(len(chances))
-        for at in range(0, len(w), WINDOWS_AT_ONCE):
-            part = slice(at, at + WINDOWS_AT_ONCE)
+        at_once = max(1, WINDOWS_AT_ONCE * 8 // max(8, len(self.tables[-1])))  # fewer when there are many distributions
+        for at in range(0, len(w), at_once):
+            part = slice(at, at + at_once)
             shares = self.attend(w, part)[-1]
             places, real = w.outputs[part], w.real[part]
             found[places[real]] = (shares * chances[places]).sum(2)[real]

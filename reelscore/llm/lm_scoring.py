@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,29 +62,57 @@ class Spelling:
 class Knowledge:
     """What the scorers need: vocabulary, counts, distributions per group, spelling and the attention model.
 
-    Row 0 of ``chances`` is for all words outside the vocabulary together. A word's
-    input comes from its first subword; 1 is the start of a text and 0 a word outside
-    the vocabulary.
+    Row 0 is for all words outside the vocabulary together. A word's input comes from
+    its first subword; 1 is the start of a text and 0 a word outside the vocabulary.
+    Counts are kept for the pairs of word and group that occur, row after row.
     """
 
-    def __init__(self, words: list[str], counts: np.ndarray, group_sizes: np.ndarray, tokenizer: str):
-        """``counts``: words x groups."""
+    def __init__(self, words: list[str], pairs: tuple[np.ndarray, np.ndarray, np.ndarray], group_sizes: np.ndarray, tokenizer: str):
+        """``pairs``: place in ``words``, group and count of each pair that occurs."""
         ids_of = shared_subword_ids(tokenizer)
         self.tokenizer = tokenizer
         self.rows = {w.encode(): i + 1 for i, w in enumerate(words)}
-        self.counts = np.append(0, counts.sum(1))
-        other = np.maximum(group_sizes - counts.sum(0), 0) + 1.0
-        every = np.vstack([other, counts])
-        general = every.sum(1) + 1e-3
-        general /= general.sum()
-        self.chances = ((every + SMOOTHING * general[:, None]) / (every.sum(0) + SMOOTHING)).astype("float32")
+        word, group, times = pairs
+        n_groups = len(group_sizes)
+        other = np.maximum(group_sizes - np.bincount(group, times, n_groups), 0) + 1.0
+        row = np.append(np.zeros(n_groups, "int64"), word + 1)
+        order = np.argsort(row, kind="stable")
+        row, group, times = row[order], np.append(np.arange(n_groups), group)[order], np.append(other, times)[order]
+        self.groups, self.times = group.astype("int32"), times.astype("float32")
+        self.starts = np.append(0, np.cumsum(np.bincount(row, minlength=len(words) + 1)))
+        every = np.bincount(row, times, len(words) + 1)
+        self.counts = np.append(0, every[1:])
+        self.general = (SMOOTHING * (every + 1e-3) / (every + 1e-3).sum()).astype("float32")
+        sizes = np.bincount(group, times, n_groups)
+        self.sizes = (sizes + SMOOTHING).astype("float32")
         spelled = [ids_of.encode(" " + w) if w != END else [] for w in words]
         self.inputs = np.array([0, *(2 + (ids or [0])[0] % (INPUTS - 2) for ids in spelled)], "int32")
-        seen = np.zeros((INPUTS, len(group_sizes)))
-        np.add.at(seen, self.inputs, every)
+        seen = np.zeros((INPUTS, n_groups))
+        np.add.at(seen, (self.inputs[row], group), times)
         evidence = np.log((seen + 1) / (seen.sum(0) + INPUTS))
         self.spelling = Spelling([ids for ids in spelled if ids])
-        self.mixer = Mixer(evidence - evidence.mean(1, keepdims=True), np.log(every.sum(0) / every.sum()))
+        self.mixer = Mixer(evidence - evidence.mean(1, keepdims=True), np.log(sizes / sizes.sum()))
+
+
+class Chances:
+    """The probability of each word of some texts in each group's distribution, worked out for the words asked for."""
+
+    def __init__(self, known: Knowledge, rows: np.ndarray):
+        self.known, self.rows = known, rows
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        known, rows = self.known, self.rows[places]
+        flat, n_groups = rows.ravel(), len(known.sizes)
+        first = known.starts[flat]
+        n = known.starts[flat + 1] - first
+        begins = np.cumsum(n) - n
+        at = np.arange(n.sum()) + np.repeat(first - begins, n)
+        found = np.repeat(known.general[flat], n_groups)
+        found[np.repeat(np.arange(len(flat)) * n_groups, n) + known.groups[at]] += known.times[at]
+        return found.reshape(*rows.shape, n_groups) / known.sizes
 
 
 class Reader:
@@ -147,7 +176,7 @@ def train(rows: DataFrame, known: Knowledge) -> None:
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 _, vocabulary, inputs, sizes = reader.read(batch.column(0).slice(at, DOCS_AT_ONCE).to_pylist())
-                mixer.learn(Windows(inputs, sizes), shared.value.chances[vocabulary], rate=2.0 / math.sqrt(1 + words / 1e6))
+                mixer.learn(Windows(inputs, sizes), Chances(shared.value, vocabulary), rate=2.0 / math.sqrt(1 + words / 1e6))
                 words += len(inputs)
         if words:
             level = TaskContext.get().partitionId() % 256
@@ -169,7 +198,6 @@ def score_texts(
     learn_from: Column,
     tokenizer: str,
     vocabulary: int = 200_000,
-    groups: int = 8,
     doc_id: str = "doc_id",
     text: str = "text",
     group: str = "lang",
@@ -178,39 +206,37 @@ def score_texts(
 
     The model learns from the rows where ``learn_from`` holds. Words are what
     stands between ASCII white space, A-Z in lower case. The ``vocabulary`` most
-    frequent ones keep their own probabilities, in each of the largest ``groups``;
-    null and smaller groups are one. Null texts count as empty and have an end only.
+    frequent ones keep their own probabilities, in each group of the training texts;
+    rows with a null group are one group. Null texts count as empty and have an end only.
 
     Columns: doc_id, text_key, learnt_from, n_tokens (words and the end), n_known
     (those in training texts), train_tokens, base_score (by add-one word
     frequencies alone) and score. Repeated rows are scored each.
     """
     spark = docs.sparkSession
-    largest = [r[0] for r in docs.where(F.col(group).isNotNull()).groupBy(group).count().orderBy(F.desc("count"), group).limit(groups - 1).collect()]
-    names = [None, *largest]
-    number = F.coalesce(*[F.when(F.col(group) == name, F.lit(i)) for i, name in enumerate(names) if i], F.lit(0))
     rows = docs.select(
         F.col(doc_id).alias("doc_id"),
         text_key(F.col(text)).alias("text_key"),
         F.coalesce(learn_from, F.lit(False)).alias("learnt_from"),
-        number.alias("group"),
+        F.col(group).cast("string").alias("group"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     lowered = F.translate("text", UPPER, UPPER.lower())
     counts = word_counts(rows.where("learnt_from").select("group", lowered.alias("lowered"))).checkpoint()
     totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    sizes = np.zeros(len(names))
-    for r in counts.groupBy("group").agg(F.sum("n").alias("n")).collect():
-        sizes[r.group] = r.n
-    n_train, n_words = int(sizes.sum()), totals.count()
+    group_sizes = {r.group: r.n for r in counts.groupBy("group").agg(F.sum("n").alias("n")).collect()} or {None: 0}
+    n_train, n_words = sum(group_sizes.values()), totals.count()
     least = least_count(totals, vocabulary)
-    in_groups = [F.coalesce(F.sum(F.when(F.col("group") == i, F.col("n"))), F.lit(0)).alias(f"g{i}") for i in range(len(names))]
-    frequent = counts.groupBy("word").agg(*in_groups).where((F.expr(" + ".join(f"g{i}" for i in range(len(names)))) >= least) | (F.col("word") == END)).toArrow()
-    words = frequent.column("word").to_pylist()
-    table = np.stack([frequent.column(f"g{i}").to_numpy() for i in range(len(names))], 1).astype("float64")
-    if not words:  # nothing to learn from
-        words, table = [*words, END], np.vstack([table, np.zeros(len(names))])
-    known = Knowledge(words, table, sizes, tokenizer)
+    in_groups = counts.groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("group", "n")).alias("own"))
+    frequent = in_groups.where((F.col("total") >= least) | (F.col("word") == END)).select("word", F.size("own").alias("size"), "own").toArrow()
+    words = frequent.column("word").to_pylist() or [END]  # END alone: nothing to learn from
+    own = pa.chunked_array([c.flatten() for c in frequent.column("own").chunks], frequent.schema.field("own").type.value_type).combine_chunks()
+    pairs = (
+        np.repeat(np.arange(frequent.num_rows), frequent.column("size").to_numpy()),
+        pc.index_in(own.field("group"), pa.array(list(group_sizes), own.field("group").type)).to_numpy(zero_copy_only=False).astype("int64"),
+        own.field("n").to_numpy(zero_copy_only=False).astype("float64"),
+    )
+    known = Knowledge(words, pairs, np.array(list(group_sizes.values()), "float64"), tokenizer)
     train(rows.where("learnt_from"), known)
     shared = spark.sparkContext.broadcast(known)
     schema = result_schema(rows, "text_key long, learnt_from boolean, n_tokens long, n_known long, base double, score double, rare array<struct<word: string, spelled: double>>")
@@ -222,7 +248,7 @@ def score_texts(
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 some = batch.slice(at, DOCS_AT_ONCE)
                 texts, vocabulary, inputs, sizes = reader.read(some.column(4).to_pylist())
-                scores = np.log10(known.mixer.probabilities(Windows(inputs, sizes), known.chances[vocabulary]))
+                scores = np.log10(known.mixer.probabilities(Windows(inputs, sizes), Chances(known, vocabulary)))
                 first = np.cumsum(sizes) - sizes
                 rare = [[own[i].decode("utf-8", "replace") for i in np.flatnonzero(vocabulary[a : a + len(own)] == 0)] for a, own in zip(first, texts)]
                 yield pa.RecordBatch.from_arrays(
@@ -238,7 +264,7 @@ def score_texts(
                 )
 
     scored = rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    n_other = float(max(1, n_train - table.sum()))
+    n_other = float(max(1, n_train - known.counts.sum()))
     chance = SEEN_BEFORE * F.coalesce("n", F.lit(0)) / n_other + (1 - SEEN_BEFORE) * F.pow(F.lit(10.0), "spelled")
     rare = (
         scored.select("row", F.inline("rare"))

@@ -87,7 +87,7 @@ def test_every_word_of_a_training_text_is_learnt_from(spark):
     words = [a + b for a in "bcdfghklmn" for b in "aeiou"] * 12
     kinds = sorted(set(words))
     counts = np.random.default_rng(5).integers(1, 90, (len(kinds) + 1, 2)).astype("float64")
-    known = Knowledge([*kinds, END], counts, counts.sum(0), FILE)
+    known = Knowledge([*kinds, END], (*np.indices(counts.shape).reshape(2, -1), counts.ravel()), counts.sum(0), FILE)
     for i, word in enumerate(kinds):  # each word an input of its own
         known.inputs[known.rows[word.encode()]] = 10 + i
     before = known.mixer.tables[0].copy()
@@ -105,3 +105,15 @@ def test_held_out_texts_in_two_languages_beat_word_frequencies(spark):
     got = score_texts(docs, learnt(), FILE).where("not learnt_from").collect()
     assert len(got) == 57
     assert sum(r.score for r in got) > sum(r.base_score for r in got) + 0.2 * sum(r.n_tokens for r in got)
+
+
+def test_small_languages_have_word_distributions_of_their_own(spark):
+    rng = random.Random(6)
+    sizes = [60] * 8 + [30] * 8
+    words = [[f"{a}{b}{c}" for a in "bcdfghkl" for b in "aeiou"] for c in "bcdfghklmnprstvz"]
+    languages = [i for i, n in enumerate(sizes) for _ in range(n)]
+    rows = [(i, " ".join(rng.choices(words[k], k=150)), "s") for i, k in enumerate(languages)]
+    names = F.element_at(F.array(*[F.lit(f"l{k}") for k in languages]), (F.col("doc_id") + 1).cast("int"))
+    got = score_texts(table(spark, rows).withColumn("lang", names), learnt(), FILE).where("not learnt_from").collect()
+    of = lambda small: np.mean([r.score / r.n_tokens for r in got if (languages[r.doc_id] >= 8) == small])
+    assert of(True) > of(False) - 0.3
