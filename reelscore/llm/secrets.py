@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import bisect
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,17 +27,22 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-# The weak parts; group 1 is what is reported.
+# The weak parts; group 1 is what is reported. A name may end a longer one, as in
+# DB_USER, aws_secret_access_key or dbPassword.
+NAME = r"(?-i:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))"
 IDENTIFIER = re.compile(
-    r"""\b(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,128})""",
+    NAME + r"""(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,128})""",
     re.ASCII | re.IGNORECASE,
 )
 KEY = re.compile(
-    r"""(?:\b(?:pass|pwd|passwd|password|secret|token|credentials?|(?:api_?|private_?|secret_?|access_?)?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=!@#$%^&*-]{6,512})""",
+    NAME + r"""(?:(?:pass|pwd|passwd|password|secret|token|credentials?|(?:api_?|private_?|secret_?|access_?)?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=!@#$%^&*-]{6,512})""",
     re.ASCII | re.IGNORECASE,
 )
 ENDPOINT = re.compile(r"""\b([a-z][a-z0-9+.-]{1,20}://[^\s"'<>]{4,512}|(?:[a-z0-9-]{1,63}\.){2,8}[a-z]{2,12}:[0-9]{2,5})""", re.ASCII)
-HINT = re.compile(r"[:=]|://")
+# A key without a name: a long string of many different characters.
+UNNAMED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,512}(?![A-Za-z0-9+/_-])")
+LEAST_VARIETY = 16
+HINT = re.compile(r"[:=]|AKIA")
 
 Span = tuple[int, int, str]
 
@@ -49,35 +54,53 @@ def strong_spans(text: str) -> list[Span]:
     return spans + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
 
+def unnamed_keys(text: str) -> list[Span]:
+    """Long strings with capital and small letters, digits and at least ``LEAST_VARIETY`` different characters."""
+    return [
+        (m.start(), m.end(), "key")
+        for m in UNNAMED.finditer(text)
+        if len(set(m[0])) >= LEAST_VARIETY and all(re.search(kind, m[0]) for kind in ("[A-Z]", "[a-z]", "[0-9]"))
+    ]
+
+
 def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
     """Weak candidates that have a part which completes them within ``reach`` characters.
 
     An identifier needs a key, a key an identifier or an endpoint, and an
-    endpoint a key. Strong spans count as keys, access ids as identifiers.
+    endpoint a key. Strong spans count as keys, access ids as identifiers. A key
+    without a name needs an access id and completes nothing else.
     Each kind's spans are sorted, so the nearest one on either side decides and
     no pairs are formed.
     """
     weak = [(m.start(1), m.end(1), kind) for kind, what in (("identifier", IDENTIFIER), ("key", KEY), ("endpoint", ENDPOINT)) for m in what.finditer(text)]
-    if not weak:
+    access = sorted(s[:2] for s in strong if s[2] == "access")
+    unnamed = unnamed_keys(text) if access else []
+    if not weak and not unnamed:
         return []
     strong = sorted(strong)
     parts: dict[str, list[tuple[int, int]]] = {"identifier": [], "key": [], "endpoint": []}
     for start, end, kind in sorted([*weak, *strong]):
         parts[{"access": "identifier", "assign": "key", "hex": "key"}.get(kind, kind)].append((start, end))
+    parts["access"] = access
     furthest = {kind: running_ends(spans) for kind, spans in parts.items()}
 
     def near(kind: str, start: int, end: int) -> bool:
         at = bisect.bisect_right(parts[kind], (end + reach, -1))
         return at > 0 and furthest[kind][at - 1] >= start - reach
 
-    needs = {"identifier": ["key"], "key": ["identifier", "endpoint"], "endpoint": ["key"]}
-    ends = running_ends([s[:2] for s in strong])
+    def outside(spans: list[Span]) -> Callable[[Span], bool]:
+        spans = sorted(spans)
+        ends = running_ends([s[:2] for s in spans])
 
-    def reported(start: int, end: int) -> bool:
-        at = bisect.bisect_left(strong, (end,))
-        return at > 0 and ends[at - 1] > start
+        def apart(span: Span) -> bool:
+            at = bisect.bisect_left(spans, (span[1],))
+            return at == 0 or ends[at - 1] <= span[0]
 
-    return [s for s in weak if not reported(*s[:2]) and any(near(kind, *s[:2]) for kind in needs[s[2]])]
+        return apart
+
+    needs = {"identifier": ["key"], "key": ["identifier", "endpoint"], "endpoint": ["key"]}
+    linked = [s for s in filter(outside(strong), weak) if any(near(kind, *s[:2]) for kind in needs[s[2]])]
+    return linked + [s for s in filter(outside([*strong, *weak]), unnamed) if near("access", *s[:2])]
 
 
 def running_ends(spans: list[tuple[int, int]]) -> list[int]:
