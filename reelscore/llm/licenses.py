@@ -7,6 +7,8 @@ against rules, each an ordered list of identifiers that states a licence.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +39,14 @@ SENTENCES = {
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
         "documentation files the software to deal in the software without restriction including without limitation the "
         "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
-        "persons to whom the software is furnished to do so subject to the following conditions the above copyright "
-        "notice and this permission notice shall be included in all copies or substantial portions of the software"
+        "persons to whom the software is furnished to do so subject to the following conditions"
+    ],
+    "mit_notice": ["the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"],
+    "as_is": [
+        "the software is provided as is without warranty of any kind express or implied",
+        "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+        "warranties of merchantability fitness for a particular purpose and noninfringement",
     ],
-    "as_is": ["the software is provided as is without warranty of any kind express or implied"],
     "gpl_2": [
         "licensed under the gnu general public license version 2",
         "this work is licensed under the gnu general public license version 2",
@@ -52,11 +58,8 @@ SENTENCES = {
         "released under the gnu general public license version 3",
         "spdx license identifier gpl 3 0 only",
     ],
-    "gpl_free": ["this program is free software"],
-    "gpl_terms": [
-        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
-        "free software foundation either version 3 of the license or at your option any later version"
-    ],
+    "gpl_free": [f"this {what} is free software" for what in ("program", "library", "file", "software")],
+    "mpl": ["this source code form is subject to the terms of the mozilla public license v"],
     "cc_by": ["licensed under cc by 4 0", "this work is licensed under a creative commons attribution 4 0 international license"],
     "cc_by_sa": [
         "licensed under cc by sa 4 0",
@@ -90,11 +93,12 @@ SENTENCES = {
 RULES = [
     ("Apache-2.0", ["apache_2", "apache_comply", "apache_copy"]),
     ("Apache-2.0", ["apache_2"]),
-    ("MIT", ["mit_grant", "as_is"]),
+    ("MIT", ["mit_grant", "mit_notice", "as_is"]),
+    ("MIT", ["mit_grant", "mit_notice"]),
     ("MIT", ["mit"]),
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_name"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
-    ("GPL-3.0-or-later", ["gpl_free", "gpl_terms"]),
+    ("MPL-2.0", ["mpl"]),
     ("GPL-2.0-only", ["gpl_2"]),
     ("GPL-3.0-only", ["gpl_3"]),
     ("CC-BY-4.0", ["cc_by"]),
@@ -104,17 +108,60 @@ RULES = [
     ("All rights reserved", ["reserved"]),
 ]
 
+# The notices of the GNU licences, in one sentence or cut by a semicolon.
+for short, full, versions in (
+    ("GPL", "general", ("2", "3")),
+    ("LGPL", "lesser general", ("2.1", "3")),
+    ("LGPL", "library general", ("2",)),
+    ("AGPL", "affero general", ("3",)),
+):
+    terms = f"you can redistribute it and or modify it under the terms of the gnu {full} public license as published by the free software foundation"
+    key = full.replace(" ", "_")
+    SENTENCES[f"{key}_terms"] = [terms]
+    for version in versions:
+        number = version.replace(".", " ")
+        later = f"either version {number} of the license or at your option any later version"
+        known = number.replace(" ", "_")
+        SENTENCES |= {f"later_{known}": [later], f"{key}_later_{known}": [f"{terms} {later}"]}
+        name = f"{short}-{version if '.' in version else version + '.0'}-or-later"
+        RULES += [(name, ["gpl_free", f"{key}_terms", f"later_{known}"]), (name, ["gpl_free", f"{key}_later_{known}"])]
+
+# Licences stated by name alone, beside those above.
+NAMED = {
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license"],
+    "GPL-2.0-or-later": ["gnu general public license version 2 or later", "gnu general public license v2 0 or later"],
+    "GPL-3.0-or-later": ["gnu general public license version 3 or later", "gnu general public license v3 0 or later"],
+    "LGPL-2.1-only": ["gnu lesser general public license version 2 1"],
+    "LGPL-2.1-or-later": ["gnu lesser general public license version 2 1 or later"],
+    "LGPL-3.0-only": ["gnu lesser general public license version 3"],
+    "LGPL-3.0-or-later": ["gnu lesser general public license version 3 or later"],
+    "AGPL-3.0-only": ["gnu affero general public license version 3"],
+    "AGPL-3.0-or-later": ["gnu affero general public license version 3 or later"],
+    "MPL-2.0": ["mozilla public license 2 0", "mozilla public license version 2 0"],
+}
+for name, phrases in NAMED.items():
+    key = "named_" + name.lower().replace("-", "_").replace(".", "_")
+    tag = name.lower().replace("-", " ").replace(".", " ")
+    SENTENCES[key] = [f"spdx license identifier {tag}", *(f"licensed under the {phrase}" for phrase in phrases)]
+    RULES.append((name, [key]))
+
+# Ways to say "licensed under the", and a pointer to the full text, in normalised sentences.
+SAID = r"^(?:(?:this|the) (?:project|software|program|library|package|code|file|repository) is )?(?:licensed|released|distributed|available|made available) under "
+POINTER = r" see (?:the )?(?:licen[sc]e|copying)(?: \w+){0,3} for (?:more |full |further )?(?:details|information)$"
+
 # A sentence ends at an empty line, at a colon, a semicolon or a sentence mark
 # before white space, and where a line ends with one. Marks at the start of
 # comment lines, list numbers and letters are no part of it.
 SENTENCE_END = r"(?<!SPDX-License-Identifier)[.!?:;]+[\"')\]]*(?=\s|$)|\n\s*(?:(?://|#|\*|;|--)+[ \t]*)?\n"
 # A licence sentence may follow a line that ends without a mark.
-STARTS = r"\n(?=[^\n]{0,16}(?:[Ll]icen[sc]ed under|[Rr]eleased under|This work is|All rights|SPDX-|Permission is|Redistribution|This program is))"
+STARTS = r"\n(?=[^\n]{0,16}(?:[Ll]icen[sc]ed under|[Rr]eleased under|This (?:work|project|software|library|file|Source Code Form) is|All rights|SPDX-|Permission is|Redistribution|This program is))"
 LIST_MARK = r"^(?:\s|//|[#*;/-]|\(?[0-9a-z][.)]\s)+"
 
 
 def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(sentence, LIST_MARK, "")), "[^\\p{L}\\p{N}]+", " "))
+    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(sentence, LIST_MARK, "")), "[^\\p{L}\\p{N}]+", " "))
+    return F.regexp_replace(F.regexp_replace(plain, SAID, "licensed under "), POINTER, "")
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,10 +173,11 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     are scanned each; other columns are not read.
     """
     longest = max(len(s) for texts in SENTENCES.values() for s in texts)
-    by_text = F.create_map(*[F.lit(x) for name, texts in SENTENCES.items() for s in texts for x in (s, name)])
+    names_of = {re.sub(SAID, "licensed under ", s): name for name, texts in SENTENCES.items() for s in texts}
+    by_text = F.create_map(*[F.lit(x) for pair in names_of.items() for x in pair])
     whole = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), STARTS, "\n\n")
     # Only a sentence with a word that every licence sentence has one of is looked up.
-    hint = r"(?i)licen[sc]e|reserved|permission is|provided|warranty|free software|redistribut|neither the name|public domain"
+    hint = r"(?i)licen[sc]e|reserved|permission is|permission notice|provided|warranty|free software|redistribut|neither the name|public domain"
     places = F.transform(F.split(whole, SENTENCE_END), lambda s, i: F.struct(i.alias("nth"), s.alias("raw")))
     likely = F.filter(places, lambda p: p["raw"].rlike(hint) & (F.length(p["raw"]) <= 4 * longest))
     found = F.filter(
