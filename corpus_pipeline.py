@@ -41,8 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the weighted mix of sources begins it."""
-    return repeated_rows(docs, *mix_sources(docs))
+    """Each document as often as the weighted mix of sources begins it, in the mix's order."""
+    return repeated_rows(docs, mix_sources(docs)[1])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

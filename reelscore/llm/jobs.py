@@ -64,9 +64,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a weighted mix of the sources takes of each document."""
+    """Words that a weighted mix of the sources takes of each document, and where it first does."""
     return mixing.words_taken(*mixing.mix_sources(read_documents(spark, folder))).select(
-        "doc_id", "size", "source_size", "target", "taken"
+        "doc_id", "size", "source_size", "target", "taken", "first_slot"
     )
 
 

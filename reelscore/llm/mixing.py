@@ -148,26 +148,35 @@ def mix_sources(
 
 
 def words_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``documents`` with ``taken``: the words that the mix takes of each, repeats counted."""
+    """``documents`` with ``taken``, the words that the mix takes of each, repeats counted, and ``first_slot``.
+
+    ``first_slot`` is the first slot of the schedule that takes some of the document, or null.
+    """
     keys = [*SOURCE, "place"]
-    taken = pieces.groupBy(*keys).agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy(*keys).agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return documents.join(taken, keys, "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
-def repeated_rows(docs: DataFrame, documents: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, each as often as the mix begins it, with the columns of ``docs``.
+def repeated_rows(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` each time the mix begins them, in the order of the schedule, with the columns of ``docs``.
 
     Whole documents are returned, so a source ends within one document of its
-    target. Repeated rows share their copies evenly, rounded up.
+    target. A document's copies stand a pass over its source apart.
     """
-    begun = pieces.where("start = 0").select("doc_id", "text_key", F.lit(1).alias("copies"), F.lit(0).alias("rows"))
-    copies = (
-        documents.select("doc_id", "text_key", F.lit(0).alias("copies"), F.lit(1).alias("rows"))
-        .unionByName(begun)
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.ceil(F.sum("copies") / F.sum("rows")).cast("int").alias("_copies"))
-        .where("_copies > 0")
+    keys = ["_no_source", "_source", "_key", "_id"]
+    same = Window.partitionBy(*keys)
+    begun = (
+        pieces.where("start = 0")
+        .select(*[F.col(c).alias(k) for c, k in zip([*SOURCE, "text_key", "doc_id"], keys)], *[F.col(c).alias(f"_{c}") for c in ("slot", "round", "place")])
+        .withColumn("_nth", F.dense_rank().over(same.orderBy("_place")))  # tells repeated rows apart
+        .checkpoint()  # the sort below reads its input twice
     )
-    rows = docs.withColumns({"_id_of_row": F.col(doc_id), "_key_of_row": text_key(F.col(text))})
-    found = rows.join(copies, (F.col("_key_of_row") == F.col("_key")) & F.col("_id_of_row").eqNullSafe(F.col("_id")))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.withColumns(
+        {"_no_source": F.col(source).isNull(), "_source": F.coalesce(F.col(source), F.lit("")), "_key": text_key(F.col(text)), "_id": F.col(doc_id)}
+    ).withColumn("_nth", F.row_number().over(same.orderBy(F.lit(0))))
+    r, b = rows.alias("r"), begun.alias("b")
+    equal = F.col("r._id").eqNullSafe(F.col("b._id"))
+    for k in [*keys[:3], "_nth"]:
+        equal &= F.col(f"r.{k}") == F.col(f"b.{k}")
+    order = [F.col(f"b.{k}") for k in ("_slot", "_no_source", "_source", "_round", "_place")]
+    return r.join(b, equal).orderBy(*order).select(*[F.col(f"r.`{c}`") for c in docs.columns])

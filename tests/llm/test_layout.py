@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelscore.llm.mixing import mix_sources, words_taken
+from reelscore.llm.mixing import mix_sources, repeated_rows, words_taken
 from reelscore.llm.packing import OpenSequences, pack_documents, piece_bounds
 from reelscore.llm.sharding import assign_shards
 from reelscore.llm.subwords import SubwordIds
@@ -124,6 +124,27 @@ def test_every_stretch_of_the_schedule_has_each_source_in_its_share(spark):
         assert all(abs(here[s] - 200 * shares[s] / len(slots)) <= 8 for s in "abc")
 
 
+def test_rows_follow_the_schedule_with_copies_a_pass_apart(spark):
+    docs = table(spark, [(i, f"word{i} " * 50, "abc"[i % 3]) for i in range(900)])
+    documents, pieces = mix_sources(docs, block_words=50)
+    got = [(r.doc_id, r.source) for r in repeated_rows(docs, pieces).collect()]
+    begun = pieces.where("start = 0").orderBy("slot").collect()
+    assert Counter(i for i, _ in got) == Counter(r.doc_id for r in begun)
+    places = defaultdict(list)
+    for at, (i, _) in enumerate(got):
+        places[i].append(at)
+    assert min(p[1] - p[0] for p in places.values() if len(p) > 1) > 300
+    assert all({s for _, s in got[at : at + 50]} == set("abc") for at in range(0, len(got) - 50, 50))
+    first = {r.doc_id: r.first_slot for r in words_taken(documents, pieces).collect()}
+    assert all(first[r.doc_id] <= r.slot for r in begun)
+
+
+def test_repeated_rows_are_each_taken_as_often_as_begun(odd_docs):
+    _, pieces = mix_sources(odd_docs)
+    got = Counter(r.doc_id for r in repeated_rows(odd_docs, pieces).collect())
+    assert got == Counter(r.doc_id for r in pieces.where("start = 0").collect())
+
+
 def test_empty_tables(no_docs):
     assert pack_documents(no_docs, FILE).count() == 0
     assert assign_shards(no_docs).count() == 0
