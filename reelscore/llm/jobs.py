@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.llm import exact_dedup, licenses, line_quality, lm_scoring, mixing, near_dedup, packing, secrets, sharding, suffix_dedup
+from reelscore.llm import conversations, exact_dedup, licenses, line_quality, lm_scoring, mixing, near_dedup, packing, secrets, sharding, suffix_dedup, whitening
 from reelscore.llm.documents import read_documents
 
 
@@ -91,3 +91,21 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", (~F.col("learnt_from")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's values on the four components of largest variance, scaled to unit variance.
+
+    ``deviation`` is null where it does not fit a long.
+    """
+    found = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation of ``turns``, its cheapest repair, and a hash of the repaired text."""
+    repaired, report = conversations.repair_conversations(turns)
+    hashes = conversations.conversation_hashes(repaired).withColumnRenamed("conv_id", "own")
+    return report.join(hashes, report.conv_id.eqNullSafe(hashes.own), "left").select(
+        *report.columns, F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")
+    )
