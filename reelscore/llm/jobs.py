@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.llm import conversations, exact_dedup, licenses, line_quality, lm_scoring, mixing, near_dedup, packing, secrets, sharding, suffix_dedup, whitening
+from reelscore.llm import conversations, exact_dedup, licenses, line_quality, lm_scoring, mixing, near_dedup, packing, secrets, sharding, suffix_dedup, toxicity, whitening
 from reelscore.llm.documents import read_documents
 
 
@@ -109,3 +109,11 @@ def conversation_repairs(turns: DataFrame) -> DataFrame:
     return report.join(hashes, report.conv_id.eqNullSafe(hashes.own), "left").select(
         *report.columns, F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is toxic, by a model that learns from three quarters of the labelled documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs, labels = read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    found = toxicity.score_toxicity(docs, toxicity.learn(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
