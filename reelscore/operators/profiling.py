@@ -62,24 +62,27 @@ def sample_rows(
 ) -> DataFrame:
     """Bernoulli sample of ``fraction``, then at most ``limit`` of the sampled rows.
 
-    Each row draws a uniform number, a hash of the seed and its columns, and is
-    kept when it is below ``fraction``. The cap keeps the rows with the smallest
-    draws (a distributed top-k), which is a uniform choice among the sampled
-    rows. The same seed and input give the same rows whatever the partitioning;
-    equal rows are kept or dropped together.
+    Each row draws a uniform number, a hash of the seed, its columns and its
+    number among equal rows, and is kept when it is below ``fraction``. The cap
+    keeps the rows with the smallest draws (a distributed top-k), which is a
+    uniform choice among the sampled rows. The same seed and input give the same
+    rows whatever the partitioning.
 
     With ``key`` only the key columns are hashed, by a digest that other engines
     have too (rows with equal keys are kept or dropped together).
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
+    columns = [F.col(f"`{c}`") for c in df.columns]
     if key is None:
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), *[F.col(f"`{c}`") for c in df.columns]), 11) / F.lit(float(2**53))
+        copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+        df = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), *columns, "_copy"), 11) / F.lit(float(2**53))
     else:
         keys = [key] if isinstance(key, str) else list(key)
         text = F.concat_ws("\u0001", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys])
         draw = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
     drawn = df.withColumn("_u", draw).where(F.col("_u") < F.lit(float(fraction)))
     if limit is not None:
-        drawn = drawn.orderBy("_u", *[F.col(f"`{c}`") for c in df.columns]).limit(int(limit))
-    return drawn.drop("_u")
+        drawn = drawn.orderBy("_u", *columns).limit(int(limit))
+    return drawn.drop("_u", "_copy")

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.scoring import popularity_score
 from reelscore.operators.allocation import allocate_over_threshold
 
+# Spread as a share of the mean below which values count as equal.
+ROUNDING = 1e-10
+
 
 def relevant(labelled: DataFrame, min_relevance: float = 0.5) -> DataFrame:
     """Relevance rows strictly above the cut-off; NULL relevance drops out."""
@@ -47,13 +50,22 @@ def pair_scores(labelled: DataFrame, stats: DataFrame, min_relevance: float = 0.
     return tag_item_scores(labelled, stats, min_relevance).select("tag_id", "movie_id", "score")
 
 
+def without_rounding(sd: Column, mean: Column) -> Column:
+    """``sd``, or 0 where it is only what summing equal values in another order leaves."""
+    return F.when(sd > F.abs(mean) * F.lit(ROUNDING), sd).when(sd.isNotNull(), F.lit(0.0))
+
+
 def score_summary(pairs: DataFrame, *by: str) -> DataFrame:
-    """Per tag id (or ``by``): mean, population stddev and count of the non-null pair scores."""
-    return pairs.groupBy(*(by or ("tag_id",))).agg(
+    """Per tag id (or ``by``): mean, population stddev and count of the non-null pair scores.
+
+    The spread of scores that are equal up to rounding is 0.
+    """
+    summary = pairs.groupBy(*(by or ("tag_id",))).agg(
         F.avg("score").alias("mean_score"),
         F.stddev_pop("score").alias("sd_score"),
         F.count("score").alias("n_items"),
     )
+    return summary.withColumn("sd_score", without_rounding(F.col("sd_score"), F.col("mean_score")))
 
 
 def attach_tag_names(per_tag: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -85,7 +97,7 @@ def tag_reliability(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     ``reliability = mean_score / sd_score`` is a ratio across the tag's items,
     not a z-score; it is NULL when the spread is 0, e.g. for a tag with one
-    item. Tags with few items whose scores happen to be close get a very
+    item or with items whose scores are equal up to rounding. Tags with few items whose scores happen to be close get a very
     large ratio; that is the formula, kept as it is.
     """
     summary = score_summary(pairs).withColumn(

@@ -66,6 +66,21 @@ def rating_density(spark: SparkSession, folder: str, points: int = 200, bandwidt
     return dist.gaussian_kde(inputs.raw_item_stats(spark, folder), "avg_rating", points, bandwidth)
 
 
+def rating_count_densities(spark: SparkSession, folder: str, points: int = 200, low_below: int = 20) -> DataFrame:
+    """Density curves of items' log rating counts and of the flag for fewer than ``low_below`` ratings.
+
+    Each series has its own grid and bandwidth; one whose values are all equal has no rows.
+    """
+    counts = inputs.raw_item_stats(spark, folder).select(
+        F.ln("n_ratings").alias("log_count"), (F.col("n_ratings") < low_below).cast("double").alias("low_count")
+    )
+    log_count, low_count = [
+        dist.gaussian_kde(counts, name, points).select(F.lit(name).alias("series"), "point", "x", "density")
+        for name in counts.columns
+    ]
+    return log_count.unionByName(low_count)
+
+
 def rating_count_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles, whiskers and outliers of items' rating counts."""
     return dist.box_stats(inputs.raw_item_stats(spark, folder), "n_ratings")

@@ -311,9 +311,7 @@ def tag_allocation_by_year(
     stats = stats.join(inputs.catalogue(spark, folder).select("movie_id"), "movie_id")
     pairs = tag_ops.relevant(inputs.labelled_relevance(spark, folder), min_relevance).select("movie_id", "tag_id")
     scored = item_ops.with_popularity(pairs.join(stats, "movie_id"))
-    per_tag = tag_ops.score_summary(scored, "anchor", "tag_id").where(
-        F.col("sd_score") > F.abs("mean_score") * F.lit(1e-12)
-    )
+    per_tag = tag_ops.score_summary(scored, "anchor", "tag_id").where("sd_score > 0")
     ratio = F.col("mean_score") / F.col("sd_score")
     kept = per_tag.withColumn("reliability", ratio).where(F.col("reliability") >= F.lit(float(threshold)))
     excess = kept.withColumn("excess", excess_over("reliability", threshold))

@@ -39,7 +39,7 @@ dec_pairs AS (
 ),
 reliability AS (
     SELECT p.tag_id, d.tag_name, avg(p.score) AS mean_score, stddev_pop(p.score) AS sd_score,
-           CASE WHEN stddev_pop(p.score) <> 0 THEN avg(p.score) / stddev_pop(p.score) END AS reliability
+           CASE WHEN stddev_pop(p.score) > 1e-10 * abs(avg(p.score)) THEN avg(p.score) / stddev_pop(p.score) END AS reliability
     FROM dec_pairs p JOIN dict d ON p.tag_id = d.tag_id
     GROUP BY p.tag_id, d.tag_name
 ),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.binning import left_open_bin
 from reelscore.operators import categories, cleaning, distributions, hotness, items, tags
 from reelscore.operators.allocation import share_of_total
+from reelscore.operators.profiling import sample_rows
 from reelscore.schemas import RAW_GENOME_SCORES, RAW_MOVIES, RAW_RATINGS, RAW_USER_TAGS
 
 
@@ -285,3 +286,23 @@ def test_no_python_evaluation_in_core_plans(spark, ratings, movies):
     plan = stats._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_tags_whose_scores_differ_only_by_rounding_have_no_spread(spark):
+    values = [0.1, 0.2, 0.3, 0.7, 1.1, 2.3, 4.9]
+    scores = [sum(values), sum(reversed(values)), sum(sorted(values, key=lambda v: v * 7 % 1))]
+    assert len(set(scores)) > 1
+    pairs = spark.createDataFrame([(1, s) for s in scores] + [(2, 3.0), (2, 4.0)], "tag_id long, score double")
+    names = spark.createDataFrame([(1, "same"), (2, "spread")], "tag_id long, tag_name string")
+    got = _by_id(tags.tag_reliability(pairs, names).collect(), "tag_id")
+    assert got[1].sd_score == 0 and got[1].reliability is None
+    assert got[2].reliability == pytest.approx(7.0)
+    shares = tags.allocate_tags_reliable(pairs, names, 2.5).collect()
+    assert [(r.tag_id, r.allocation) for r in shares] == [(2, 100.0)]
+
+
+def test_copies_of_a_row_are_sampled_independently(spark):
+    rows = spark.createDataFrame([(1, None)] * 2000, "a long, b string")
+    kept = sample_rows(rows, 0.5, None, 3).count()
+    assert 900 < kept < 1100
+    assert sample_rows(rows.repartition(5), 0.5, None, 3).count() == kept

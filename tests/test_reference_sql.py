@@ -31,7 +31,7 @@ JOBS = {
     **{name: getattr(distributions, name) for name in (
         "hist_rating_counts", "hist_avg_ratings", "hist_ratings", "hist_popularity_scores",
         "mean_rating_by_count_bin", "hist_equal_width", "rating_density", "rating_count_box_stats",
-        "rating_vs_count")},
+        "rating_vs_count", "rating_count_densities")},
     **{name: getattr(hotness, name) for name in (
         "rating_hotness", "movie_hotness", "engagement_hotness", "movie_scorecard")},
     "similar_movies_genome": similarity.similar_movies_genome,
