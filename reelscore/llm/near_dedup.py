@@ -3,11 +3,15 @@
 Two fingerprints that differ in k bits at most are cut into k // 2 + 1
 segments. One of these differs by one bit at most, so with the right bit left
 out it is equal in both. Each fingerprint is listed under every segment with
-every single bit left out, and an equality join finds the candidates.
+every single bit left out, and an equality join finds the candidates. Very many
+fingerprints would share such short keys by chance; they are cut finer, and two
+or more segments that differ by one bit together make a longer key.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,31 +19,48 @@ from reelscore.llm.components import connected_components
 from reelscore.llm.fingerprints import with_fingerprints
 
 BITS = 64
-
-
-def segments(max_bits: int) -> list[tuple[int, int]]:
-    """First bit and end of each segment."""
-    n = max_bits // 2 + 1
-    return [(BITS * i // n, BITS * (i + 1) // n) for i in range(n)]
+# Keys are long enough when a fingerprint shares one with this many others by chance.
+CHANCE_PARTNERS = 16
 
 
 def signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def variant_masks(max_bits: int) -> list[int]:
-    """For each bit of a fingerprint, its segment without this bit, as a signed mask."""
-    return [signed(((1 << to) - (1 << at)) & ~(1 << bit)) for at, to in segments(max_bits) for bit in range(at, to)]
+def key_masks(max_bits: int, n: int = 0) -> list[int]:
+    """Sets of bits of which at least one differs by one bit at most, wide enough for ``n`` fingerprints.
 
-
-def first_variant(a: Column, b: Column, max_bits: int) -> Column:
-    """The first variant that two fingerprints share, so that a pair is taken once."""
-    first = F.lit(None).cast("int")
-    for at, to in reversed(segments(max_bits)):
-        apart = a.bitwiseXOR(b).bitwiseAND(F.lit(signed((1 << to) - (1 << at))))
-        lowest = F.shiftrightunsigned(apart, at)
-        bit = F.when(apart == 0, F.lit(at)).otherwise(F.lit(at) + F.bit_count(lowest - 1))
-        first = F.when(F.bit_count(apart) <= 1, bit).otherwise(first)
+    Of max_bits + c - 1 segments, some c together differ by one bit at most: if
+    they all had two or more, the other segments would have one each, too many.
+    """
+    for c in count(1):
+        parts = max_bits // 2 + 1 if c == 1 else max_bits + c - 1
+        ends = [BITS * i // parts for i in range(parts + 1)]
+        segments = [(1 << to) - (1 << at) for at, to in zip(ends, ends[1:])]
+        masks = [sum(chosen) for chosen in combinations(segments, c)]
+        if n <= CHANCE_PARTNERS << (min(m.bit_count() for m in masks) - 1) or parts == c:
+            return masks
+
+
+def bits_of(mask: int) -> list[int]:
+    return [bit for bit in range(BITS) if mask >> bit & 1]
+
+
+def variant_masks(max_bits: int, n: int = 0) -> list[int]:
+    """Each key's mask without each of its bits in turn, as signed numbers."""
+    return [signed(mask & ~(1 << bit)) for mask in key_masks(max_bits, n) for bit in bits_of(mask)]
+
+
+def first_variant(a: Column, b: Column, max_bits: int, n: int = 0) -> Column:
+    """The place of the first variant that two fingerprints share, so that a pair is taken once."""
+    first, at = F.lit(None).cast("int"), 0
+    for mask in key_masks(max_bits, n):
+        apart = a.bitwiseXOR(b).bitwiseAND(F.lit(signed(mask)))
+        half = F.shiftrightunsigned(apart, 1)
+        below = half.bitwiseOR(half - 1).bitwiseAND(F.lit(signed(mask)))  # the mask's bits under the one that differs
+        place = F.when(half == 0, F.lit(at)).otherwise(F.lit(at) + F.bit_count(below))
+        first = F.coalesce(first, F.when(F.bit_count(apart) <= 1, place))
+        at += mask.bit_count()
     return first
 
 
@@ -47,34 +68,47 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Edges (a, b) that connect all fingerprints within ``max_bits`` bits of each other.
 
     ``prints`` has distinct values of ``fingerprint`` and ``n``, their rows. In
-    each variant the most frequent fingerprint is the centre, and what lies
-    near it is linked to it. Those within half the distance of the centre are
-    then linked among themselves too; only the others are compared with all.
+    each variant the most frequent fingerprint is the centre, and what lies near
+    it is linked to it. That joins nearly all of a large group. Afterwards only
+    fingerprints that are still in different components than their centre are
+    compared with the others of their variant.
     """
+    total = prints.count()
+    masks = variant_masks(max_bits, total)
     variants = prints.select(
         "fingerprint",
         "n",
         F.posexplode(
-            F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(variant_masks(max_bits))])
+            F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
         ).alias("bit", "variant"),
     )
     centres = (
         variants.groupBy("variant")
-        .agg(F.count(F.lit(1)).alias("size"), F.max_by("fingerprint", "n").alias("centre"))
+        .agg(F.count(F.lit(1)).alias("size"), F.max_by("fingerprint", F.struct("n", "fingerprint")).alias("centre"))
         .where("size > 1")
-        .select("variant", "centre")
     )
     apart = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y)))
-    members = variants.join(centres, "variant").select(
-        "variant", "bit", "fingerprint", "centre", apart("fingerprint", "centre").alias("off")
+    # Two fingerprints that meet alone are compared here for good.
+    members = (
+        variants.join(centres, "variant")
+        .where((apart("fingerprint", "centre") <= max_bits) | (F.col("size") > 2))
+        .select("variant", "bit", "size", "fingerprint", "centre")
+        .checkpoint()
     )
-    stars = members.where(F.col("off").between(1, max_bits)).select(F.col("fingerprint").alias("a"), F.col("centre").alias("b"))
-    outer = members.where(F.col("off") > max_bits // 2).select("variant", "bit", F.col("fingerprint").alias("a"))
-    others = members.where("off > 0").select("variant", F.col("fingerprint").alias("b"))
-    close = (apart("a", "b") <= max_bits) & (F.col("a") != F.col("b"))
-    once = first_variant(F.col("a"), F.col("b"), max_bits) == F.col("bit")
+    stars = members.where(apart("fingerprint", "centre").between(1, max_bits))
+    joined = connected_components(stars.select(F.col("fingerprint").alias("a"), F.col("centre").alias("b")))
+
+    def with_component(rows: DataFrame, of: str, name: str) -> DataFrame:
+        own = joined.select(F.col("node").alias(of), F.col("component").alias(name))
+        return rows.join(own, of, "left").withColumn(name, F.coalesce(name, of))
+
+    placed = with_component(with_component(members.where("size > 2"), "fingerprint", "own"), "centre", "main")
+    outer = placed.where("own != main").select("variant", "bit", F.col("fingerprint").alias("a"), F.col("own").alias("own_a"))
+    others = placed.select("variant", F.col("fingerprint").alias("b"), F.col("own").alias("own_b"))
+    close = (apart("a", "b") <= max_bits) & (F.col("own_a") != F.col("own_b"))
+    once = first_variant(F.col("a"), F.col("b"), max_bits, total) == F.col("bit")
     pairs = outer.join(others, (outer.variant == others.variant) & close & once)
-    return stars.unionByName(pairs.select("a", "b"))
+    return joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(pairs.select("a", "b"))
 
 
 def near_duplicates(

@@ -14,7 +14,7 @@ from reelscore.llm.components import connected_components
 from reelscore.llm.documents import rows_of
 from reelscore.llm.exact_dedup import exact_duplicates
 from reelscore.llm.fingerprints import simhash
-from reelscore.llm.near_dedup import near_duplicates, variant_masks
+from reelscore.llm.near_dedup import first_variant, linked_fingerprints, near_duplicates, variant_masks
 from tests.llm.conftest import odd_rows, table
 
 
@@ -64,9 +64,10 @@ def test_fingerprints_match_their_definition():
 
 
 @pytest.mark.parametrize("max_bits", [0, 1, 3, 4, 7])
-def test_close_fingerprints_share_a_variant(max_bits):
+@pytest.mark.parametrize("n", [0, 10**8, 10**10])
+def test_close_fingerprints_share_a_variant(max_bits, n):
     rng = random.Random(max_bits)
-    masks = variant_masks(max_bits)
+    masks = variant_masks(max_bits, n)
     for _ in range(300):
         a = rng.getrandbits(64)
         b = a
@@ -75,6 +76,33 @@ def test_close_fingerprints_share_a_variant(max_bits):
         assert any((a ^ b) & m % (1 << 64) == 0 for m in masks)
 
 
+@pytest.mark.parametrize("n", [0, 10**8])
+def test_the_first_shared_variant_is_named(spark, n):
+    rng = random.Random(9)
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    pairs = [(a, a ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(5)))) for a in (rng.getrandbits(64) for _ in range(300))]
+    pairs += [(0, 1 << b) for b in range(64)]
+    rows = spark.createDataFrame([(signed(a), signed(b)) for a, b in pairs], "a long, b long")
+    masks = variant_masks(4, n)
+    for r in rows.select("a", "b", first_variant(rows.a, rows.b, 4, n).alias("first")).collect():
+        shared = [i for i, m in enumerate(masks) if (r.a ^ r.b) & m == 0]
+        assert r.first in shared
+
+
+def test_large_groups_with_chains_and_outsiders_match_all_pairs(spark):
+    rng = random.Random(11)
+    flip = lambda x, n: x ^ sum(1 << b for b in rng.sample(range(64), n))
+    centres = [rng.getrandbits(64) for _ in range(3)]
+    prints = {flip(c, n) for c in centres for n in (1, 2, 3, 5, 6, 7) for _ in range(60)} | set(centres)
+    for _ in range(40):  # chains that lead away from a centre
+        prints.add(flip(rng.choice(sorted(prints)), 4))
+    nodes = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
+    links = [(a, b) for i, a in enumerate(nodes) for b in nodes[:i] if ((a ^ b) % (1 << 64)).bit_count() <= 4]
+    rows = spark.createDataFrame([(p, 1) for p in nodes], "fingerprint long, n long")
+    got = {r.node: r.component for r in connected_components(linked_fingerprints(rows, 4)).collect()}
+    assert {n: got.get(n, n) for n in nodes} == union(nodes, links)
+
+
 def union(nodes, edges):
     root = {n: n for n in nodes}
 
