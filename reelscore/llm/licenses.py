@@ -20,7 +20,9 @@ SENTENCES = {
     "apache_2": [
         "licensed under the apache license version 2 0",
         "licensed under the apache license version 2 0 the license",
-        "released under the apache license version 2 0",
+        "licensed under the apache license 2 0",
+        "licensed under the apache license v2 0",
+        "licensed under the apache 2 0 license",
         "this work is licensed under the apache license version 2 0",
         "spdx license identifier apache 2 0",
     ],
@@ -47,6 +49,11 @@ SENTENCES = {
         "the software is provided as is without warranty of any kind express or implied including but not limited to the "
         "warranties of merchantability fitness for a particular purpose and noninfringement",
     ],
+    "isc": ["licensed under the isc license", "spdx license identifier isc"],
+    "isc_grant": [
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies"
+    ],
     "gpl_2": [
         "licensed under the gnu general public license version 2",
         "this work is licensed under the gnu general public license version 2",
@@ -98,6 +105,11 @@ RULES = [
     ("MIT", ["mit"]),
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_name"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
+    # The line above the terms that names the holder.
+    ("BSD-3-Clause", ["reserved", "bsd_grant", "bsd_source", "bsd_binary", "bsd_name"]),
+    ("BSD-2-Clause", ["reserved", "bsd_grant", "bsd_source", "bsd_binary"]),
+    ("ISC", ["isc_grant"]),
+    ("ISC", ["isc"]),
     ("MPL-2.0", ["mpl"]),
     ("GPL-2.0-only", ["gpl_2"]),
     ("GPL-3.0-only", ["gpl_3"]),
@@ -150,18 +162,25 @@ for name, phrases in NAMED.items():
 SAID = r"^(?:(?:this|the) (?:project|software|program|library|package|code|file|repository) is )?(?:licensed|released|distributed|available|made available) under "
 POINTER = r" see (?:the )?(?:licen[sc]e|copying)(?: \w+){0,3} for (?:more |full |further )?(?:details|information)$"
 
+# The holder's name in the third clause of the BSD licence.
+HOLDER = r"^neither the names? of .+ nor the names of (?:its|their|the) "
+# Several licences in one tag.
+TAG = r"SPDX-License-Identifier:?"
+TAG_PARTS = rf"[^\n]*{TAG}|\s+(?:OR|AND)\s+|[()\n]"
+
 # A sentence ends at an empty line, at a colon, a semicolon or a sentence mark
-# before white space, and where a line ends with one. Marks at the start of
+# before white space (unless it ends a company's name), and where a line ends with one. Marks at the start of
 # comment lines, list numbers and letters are no part of it.
-SENTENCE_END = r"(?<!SPDX-License-Identifier)[.!?:;]+[\"')\]]*(?=\s|$)|\n\s*(?:(?://|#|\*|;|--)+[ \t]*)?\n"
+SENTENCE_END = r"(?<!SPDX-License-Identifier|\b(?:Inc|Ltd|Corp|Co))[.!?:;]+[\"')\]]*(?=\s|$)|\n\s*(?:(?://|#|\*|;|--)+[ \t]*)?\n"
 # A licence sentence may follow a line that ends without a mark.
-STARTS = r"\n(?=[^\n]{0,16}(?:[Ll]icen[sc]ed under|[Rr]eleased under|This (?:work|project|software|library|file|Source Code Form) is|All rights|SPDX-|Permission is|Redistribution|This program is))"
+STARTS = r"\n(?=[^\p{L}\n]*(?:[Ll]icen[sc]ed under|[Rr]eleased under|This (?:work|project|software|library|file|Source Code Form) is|All rights|SPDX-|Permission (?:is|to)|Redistribution|This program is))"
 LIST_MARK = r"^(?:\s|//|[#*;/-]|\(?[0-9a-z][.)]\s)+"
 
 
 def normalised(sentence: Column) -> Column:
     plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(sentence, LIST_MARK, "")), "[^\\p{L}\\p{N}]+", " "))
-    return F.regexp_replace(F.regexp_replace(plain, SAID, "licensed under "), POINTER, "")
+    plain = F.regexp_replace(F.regexp_replace(plain, SAID, "licensed under "), POINTER, "")
+    return F.regexp_replace(plain, HOLDER, "neither the name of the copyright holder nor the names of its ")
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -172,14 +191,18 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     sentence the longest holds. Null and empty texts have none; repeated rows
     are scanned each; other columns are not read.
     """
-    longest = max(len(s) for texts in SENTENCES.values() for s in texts)
     names_of = {re.sub(SAID, "licensed under ", s): name for name, texts in SENTENCES.items() for s in texts}
     by_text = F.create_map(*[F.lit(x) for pair in names_of.items() for x in pair])
     whole = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), STARTS, "\n\n")
     # Only a sentence with a word that every licence sentence has one of is looked up.
     hint = r"(?i)licen[sc]e|reserved|permission is|permission notice|provided|warranty|free software|redistribut|neither the name|public domain"
     places = F.transform(F.split(whole, SENTENCE_END), lambda s, i: F.struct(i.alias("nth"), s.alias("raw")))
-    likely = F.filter(places, lambda p: p["raw"].rlike(hint) & (F.length(p["raw"]) <= 4 * longest))
+    tags = lambda p: F.transform(
+        F.split(p["raw"], TAG_PARTS), lambda name: F.struct(p["nth"].alias("nth"), F.concat(F.lit("spdx license identifier "), name).alias("raw"))
+    )
+    likely = F.flatten(
+        F.transform(F.filter(places, lambda p: p["raw"].rlike(hint)), lambda p: F.when(p["raw"].rlike(TAG), tags(p)).otherwise(F.array(p)))
+    )
     found = F.filter(
         F.transform(likely, lambda p: F.struct(p["nth"].alias("nth"), F.try_element_at(by_text, normalised(p["raw"])).alias("known"))),
         lambda p: p["known"].isNotNull(),

@@ -22,10 +22,6 @@ from reelscore.llm.documents import result_schema, text_key
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 DIGITS = re.compile(rb"[0-9]+")
 WINDOW = 8
-# Texts are compared by runs of four words, in eight sets of sixteen least hashes.
-RUN = 4
-SETS = 8
-FACTORS = np.random.default_rng(0).integers(0, 1 << 63, (SETS, 16), "u8") * np.uint64(2) + np.uint64(1)
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -52,29 +48,12 @@ def line_name(words: list[bytes]) -> int:
     return xxhash.xxh64_intdigest(DIGITS.sub(b"0", b" ".join(words).lower())) - (1 << 63)
 
 
-def sketches(raw: bytes) -> list[int]:
-    """Hashes of a whole text, of which versions of one text nearly always share one.
-
-    Two texts share a given one with the 16th power of the share of word runs that
-    they have in common: likely above nineteen in twenty, rare below four in five.
-    Case, spacing and the values of numbers don't count.
-    """
-    words = np.array([zlib.crc32(w) for w in DIGITS.sub(b"0", raw.lower()).split()], "u8")
-    if not len(words):
-        return []
-    runs = np.zeros(max(1, len(words) - RUN + 1), "u8")
-    for i in range(min(RUN, len(words))):
-        runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[i : i + len(runs)]
-    runs = (runs ^ (runs >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-    runs = np.unique(runs ^ (runs >> np.uint64(29)))
-    return [xxhash.xxh64_intdigest((runs[:, None] * own).min(0).tobytes(), i) - (1 << 63) for i, own in enumerate(FACTORS)]
-
-
-def describe(text: str) -> tuple[list[int], dict[int, int], list[int]]:
-    """A text's counts, the words in each of its lines by line name, and its sketches."""
+def describe(text: str) -> tuple[list[int], dict[int, int], int]:
+    """A text's counts, the words in each of its lines by line name, and the hash of all its lines' names."""
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
     lines: dict[int, int] = {}
+    whole = xxhash.xxh64()
     seen: set[bytes] = set()
     repeated = 0
     for line in raw.split(b"\n"):
@@ -83,16 +62,10 @@ def describe(text: str) -> tuple[list[int], dict[int, int], list[int]]:
             seen.add(line)
             name = line_name(own)
             lines[name] = lines.get(name, 0) + len(own)
+            whole.update(name.to_bytes(8, "little", signed=True))
     plain = b"".join(words)
     chars = len(plain) if plain.isascii() else len(plain.decode("utf-8", "surrogatepass"))
-    return [len(words), chars, len(SYMBOLS.findall(text)), repeated, repeated_words(words)], lines, sketches(raw)
-
-
-def first_versions(found: DataFrame) -> DataFrame:
-    """(row, version): the first row with a sketch that the row has too."""
-    own = found.select("row", F.explode("sketches").alias("sketch"))
-    firsts = own.groupBy("sketch").agg(F.min("row").alias("first"))
-    return own.join(firsts, "sketch").groupBy("row").agg(F.min("first").alias("version"))
+    return [len(words), chars, len(SYMBOLS.findall(text)), repeated, repeated_words(words)], lines, whole.intdigest() - (1 << 63)
 
 
 def judge_documents(
@@ -110,9 +83,10 @@ def judge_documents(
     A document fails ``base_failed`` with fewer than ``min_words`` words, or with
     more than ``max_repeated`` of them in runs of eight words that occur twice. A
     line is common when over ``max_documents`` different documents of the host
-    have it; documents that share nearly all their runs of words are versions of
-    one text and count once, so that a text copied many times isn't taken for a
-    frame. A document is rejected when less than ``min_left`` of its words remain.
+    have it. Documents whose lines are all equal count once, so that a text copied
+    many times isn't taken for a frame; case, spacing and the values of numbers make
+    no difference. A document is rejected when less than ``min_left`` of its words
+    remain.
 
     Null texts have no words and fail. Null hosts are one host. Repeated rows get
     the same verdict each. Columns: doc_id, text_key, n_words, word_chars,
@@ -125,7 +99,7 @@ def judge_documents(
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     ).withColumn("host", F.coalesce("host", F.lit("")))
     counts = ", ".join(f"{name} long" for name in COUNTS)
-    schema = result_schema(rows, f"text_key long, host string, {counts}, sketches array<long>, names array<long>, sizes array<long>")
+    schema = result_schema(rows, f"text_key long, host string, {counts}, version long, names array<long>, sizes array<long>")
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +107,7 @@ def judge_documents(
                 continue
             found = [describe(t.as_py()) for t in batch.column(3)]
             counts = np.array([c for c, _, _ in found], "int64").T
-            versions = pa.array([own for _, _, own in found], pa.list_(pa.int64()))
+            versions = pa.array([own for _, _, own in found], pa.int64())
             names, sizes = (pa.array([list(f(lines)) for _, lines, _ in found], pa.list_(pa.int64())) for f in (dict.keys, dict.values))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, counts), versions, names, sizes], names=schema.names)
 
@@ -142,10 +116,10 @@ def judge_documents(
         "row", "host", F.col("line.names").alias("name"), F.col("line.sizes").alias("words")
     )
     common = (
-        found.select("row", "host", F.explode("names").alias("name"))
-        .join(first_versions(found), "row")
+        found.select("host", "version", F.explode("names").alias("name"))
+        .distinct()
         .groupBy("host", "name")
-        .agg(F.count_distinct("version").alias("documents"))
+        .agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") > max_documents)
         .select("host", "name")
     )

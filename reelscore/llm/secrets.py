@@ -31,16 +31,16 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 # DB_USER, aws_secret_access_key or dbPassword.
 NAME = r"(?-i:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))"
 IDENTIFIER = re.compile(
-    NAME + r"""(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,128})""",
+    NAME + r"""(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""",
     re.ASCII | re.IGNORECASE,
 )
 KEY = re.compile(
-    NAME + r"""(?:(?:pass|pwd|passwd|password|secret|token|credentials?|(?:api_?|private_?|secret_?|access_?)?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=!@#$%^&*-]{6,512})""",
+    NAME + r"""(?:(?:pass|pwd|passwd|password|secret|token|credentials?|(?:api_?|private_?|secret_?|access_?)?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=!@#$%^&*-]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
-ENDPOINT = re.compile(r"""\b([a-z][a-z0-9+.-]{1,20}://[^\s"'<>]{4,512}|(?:[a-z0-9-]{1,63}\.){2,8}[a-z]{2,12}:[0-9]{2,5})""", re.ASCII)
+ENDPOINT = re.compile(r"""\b([a-z][a-z0-9+.-]{1,20}://[^\s"'<>]{4,}|(?:[a-z0-9-]{1,63}\.){2,8}[a-z]{2,12}:[0-9]{2,5})""", re.ASCII)
 # A key without a name: a long string of many different characters.
-UNNAMED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,512}(?![A-Za-z0-9+/_-])")
+UNNAMED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,}(?![A-Za-z0-9+/_-])")
 LEAST_VARIETY = 16
 HINT = re.compile(r"[:=]|AKIA")
 
