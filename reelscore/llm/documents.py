@@ -25,6 +25,16 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` in one, so that no name of theirs meets a helper column's."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def columns_of(docs: DataFrame, rows: DataFrame, row: str = "row") -> DataFrame:
+    """The columns of ``docs`` again, out of :func:`whole_row`."""
+    return rows.select(*[F.col(row).getField(c).alias(c) for c in docs.columns])
+
+
 def rows_of(docs: DataFrame, chosen: DataFrame, doc_id: str = "doc_id", text: str = "text", one_each: bool = False) -> DataFrame:
     """The rows of ``docs`` whose (id, text key) is in ``chosen``, with the columns of ``docs``.
 
@@ -32,14 +42,10 @@ def rows_of(docs: DataFrame, chosen: DataFrame, doc_id: str = "doc_id", text: st
     Null ids match null ids. With ``one_each``, repeated rows with the same id
     and text leave one row.
     """
-    key = docs.withColumns({"_id_of_row": F.col(doc_id), "_key_of_row": text_key(F.col(text))})
-    chosen = chosen.select(F.col("doc_id").alias("_chosen_id"), F.col("text_key").alias("_chosen_key"))
-    found = key.join(
-        chosen,
-        (F.col("_key_of_row") == F.col("_chosen_key")) & F.col("_id_of_row").eqNullSafe(F.col("_chosen_id")),
-        "left_semi",
-    )
+    rows = docs.select(whole_row(docs).alias("row"), F.col(doc_id).alias("id"), text_key(F.col(text)).alias("key"))
+    chosen = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_key"))
+    found = rows.join(chosen, (F.col("key") == F.col("chosen_key")) & F.col("id").eqNullSafe(F.col("chosen_id")), "left_semi")
     if one_each:
-        same = Window.partitionBy("_key_of_row", "_id_of_row").orderBy(F.lit(0))
-        found = found.withColumn("_copy_of_row", F.row_number().over(same)).where("_copy_of_row = 1")
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns])
+        same = Window.partitionBy("key", "id").orderBy(F.lit(0))
+        found = found.withColumn("copy", F.row_number().over(same)).where("copy = 1")
+    return columns_of(docs, found)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.llm.documents import WORD, text_key
+from reelscore.llm.documents import WORD, columns_of, text_key, whole_row
 from reelscore.llm.running import with_running_start
 
 SOURCE = ["no_source", "source"]
@@ -163,20 +163,24 @@ def repeated_rows(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", te
     Whole documents are returned, so a source ends within one document of its
     target. A document's copies stand a pass over its source apart.
     """
-    keys = ["_no_source", "_source", "_key", "_id"]
+    keys = [*SOURCE, "text_key", "doc_id"]
     same = Window.partitionBy(*keys)
     begun = (
         pieces.where("start = 0")
-        .select(*[F.col(c).alias(k) for c, k in zip([*SOURCE, "text_key", "doc_id"], keys)], *[F.col(c).alias(f"_{c}") for c in ("slot", "round", "place")])
-        .withColumn("_nth", F.dense_rank().over(same.orderBy("_place")))  # tells repeated rows apart
+        .select(*keys, "slot", "round", "place")
+        .withColumn("nth", F.dense_rank().over(same.orderBy("place")))  # tells repeated rows apart
         .checkpoint()  # the sort below reads its input twice
     )
-    rows = docs.withColumns(
-        {"_no_source": F.col(source).isNull(), "_source": F.coalesce(F.col(source), F.lit("")), "_key": text_key(F.col(text)), "_id": F.col(doc_id)}
-    ).withColumn("_nth", F.row_number().over(same.orderBy(F.lit(0))))
+    rows = docs.select(
+        whole_row(docs).alias("row"),
+        F.col(source).isNull().alias("no_source"),
+        F.coalesce(F.col(source), F.lit("")).alias("source"),
+        text_key(F.col(text)).alias("text_key"),
+        F.col(doc_id).alias("doc_id"),
+    ).withColumn("nth", F.row_number().over(same.orderBy(F.lit(0))))
     r, b = rows.alias("r"), begun.alias("b")
-    equal = F.col("r._id").eqNullSafe(F.col("b._id"))
-    for k in [*keys[:3], "_nth"]:
+    equal = F.col("r.doc_id").eqNullSafe(F.col("b.doc_id"))
+    for k in [*keys[:3], "nth"]:
         equal &= F.col(f"r.{k}") == F.col(f"b.{k}")
-    order = [F.col(f"b.{k}") for k in ("_slot", "_no_source", "_source", "_round", "_place")]
-    return r.join(b, equal).orderBy(*order).select(*[F.col(f"r.`{c}`") for c in docs.columns])
+    order = [F.col(f"b.{k}") for k in ("slot", "no_source", "source", "round", "place")]
+    return columns_of(docs, r.join(b, equal).orderBy(*order), "r.row")
