@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder) and returns a table that is written and
-read again as the next stage's documents. ``run`` does this for a folder's
-documents table:
+read again as the next stage's documents, with all columns that it has. Rows
+with a null or empty text fail the quality rules; null ids and sources are kept
+like others; an empty table gives an empty result. ``run`` does this for a
+folder's documents table:
 
     python corpus_pipeline.py FOLDER
 """
