@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelscore.plans import distributions, genres, hotness, ingest, merges, profiling, scoring, similarity
+from reelscore.plans import distributions, genres, hotness, ingest, investment, merges, profiling, scoring, similarity
 from reelscore.plans.reference_sql import reference_sql
 from reelscore.streaming import jobs as streaming
 from tests.compare import assert_same_rows, duck_views
@@ -34,6 +34,7 @@ JOBS = {
         "rating_vs_count", "rating_count_densities")},
     **{name: getattr(hotness, name) for name in (
         "rating_hotness", "movie_hotness", "engagement_hotness", "movie_scorecard")},
+    **{name: getattr(investment, name) for name in ("movie_allocation", "allocation_backtest")},
     "similar_movies_genome": similarity.similar_movies_genome,
     **{name: getattr(merges, name) for name in (
         "upsert_latest_ratings", "upsert_counter_snapshots", "incremental_item_stats")},
