@@ -36,6 +36,7 @@ JOBS = {
         "rating_hotness", "movie_hotness", "engagement_hotness", "movie_scorecard")},
     **{name: getattr(investment, name) for name in ("movie_allocation", "allocation_backtest")},
     "similar_movies_genome": similarity.similar_movies_genome,
+    "movies_liked_together": similarity.movies_liked_together,
     **{name: getattr(merges, name) for name in (
         "upsert_latest_ratings", "upsert_counter_snapshots", "incremental_item_stats")},
     **{name: getattr(streaming, name) for name in (

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import types as T
 
 from reelscore.operators import similarity as sim_ops
+from reelscore.operators.overlap import liked_together
 from reelscore.plans import inputs
 from reelscore.plans.reference_sql import reference_sql
 from reelscore.plans.similarity import similar_movies_genome
@@ -77,3 +80,22 @@ def test_hand_vectors(spark):
     assert got[(1, 2)][0] == 3 and got[(1, 2)][1] == 0.0
     assert got[(2, 1)][0] == 1 and got[(2, 2)][0] == 3  # equal similarity: smaller id first
     assert math.isclose(got[(2, 2)][1], h)
+
+
+def test_liked_together_matches_brute_force_with_very_active_users(spark):
+    rng = random.Random(6)
+    likes = {(u, m) for u in range(60) for m in rng.sample(range(90), rng.choice([0, 1, 3, 10, 40]))}
+    likes |= {(u, m) for u in (1000, 1001, 1002) for m in range(400)}  # users with more pairs than all others together
+    fans = defaultdict(set)
+    for u, m in likes:
+        fans[m].add(u)
+    want = {}
+    for m in fans:
+        own = [(-len(fans[m] & fans[o]) / len(fans[m] | fans[o]), o) for o in fans if o != m and len(fans[m] & fans[o]) >= 3]
+        want |= {(m, i + 1): (o, -s) for i, (s, o) in enumerate(sorted(own)[:4])}
+    table = spark.createDataFrame(sorted(likes), "user_id long, movie_id long").repartition(5)
+    for block_size in (30, 500):
+        got = liked_together(table, k=4, min_common=3, block_size=block_size).collect()
+        assert {(r.movie_id, r.rank): (r.other_movie_id, r.similarity) for r in got} == want
+        assert all(r.n_common == len(fans[r.movie_id] & fans[r.other_movie_id]) for r in got)
+    assert liked_together(table.limit(0)).count() == 0
