@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelscore.llm.components import connected_components
 from reelscore.llm.fingerprints import with_fingerprints
+from reelscore.llm.storage import shuffles_dropped
 
 BITS = 64
 # Keys are long enough when a fingerprint shares one with this many others by chance.
@@ -64,50 +65,49 @@ def first_variant(a: Column, b: Column, max_bits: int, n: int = 0) -> Column:
     return first
 
 
+def with_variants(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """``prints`` once for each of its variants: ``bit`` says which one it is, ``variant`` names its value."""
+    keys = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)]
+    return prints.select("*", F.posexplode(F.array(*keys)).alias("bit", "variant"))
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Edges (a, b) that connect all fingerprints within ``max_bits`` bits of each other.
 
     ``prints`` has distinct values of ``fingerprint`` and ``n``, their rows. In
     each variant the most frequent fingerprint is the centre, and what lies near
-    it is linked to it. That joins nearly all of a large group. Afterwards only
-    fingerprints that are still in different components than their centre are
-    compared with the others of their variant.
+    it is linked to it. That joins nearly all of a large group, and settles all
+    variants of two fingerprints. In the others, only fingerprints that are still in
+    another component than their centre are compared with the rest.
     """
     total = prints.count()
     masks = variant_masks(max_bits, total)
-    variants = prints.select(
-        "fingerprint",
-        "n",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
-        ).alias("bit", "variant"),
-    )
-    centres = (
-        variants.groupBy("variant")
-        .agg(F.count(F.lit(1)).alias("size"), F.max_by("fingerprint", F.struct("n", "fingerprint")).alias("centre"))
-        .where("size > 1")
-    )
     apart = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y)))
-    # Two fingerprints that meet alone are compared here for good.
-    members = (
-        variants.join(centres, "variant")
-        .where((apart("fingerprint", "centre") <= max_bits) | (F.col("size") > 2))
-        .select("variant", "bit", "size", "fingerprint", "centre")
-        .checkpoint()
-    )
-    stars = members.where(apart("fingerprint", "centre").between(1, max_bits))
-    joined = connected_components(stars.select(F.col("fingerprint").alias("a"), F.col("centre").alias("b")))
+    central = F.struct("n", "fingerprint")
 
-    def with_component(rows: DataFrame, of: str, name: str) -> DataFrame:
-        own = joined.select(F.col("node").alias(of), F.col("component").alias(name))
-        return rows.join(own, of, "left").withColumn(name, F.coalesce(name, of))
+    variants = with_variants(prints.select("fingerprint", "n"), masks)
+    centres = variants.groupBy("variant").agg(F.count(F.lit(1)).alias("size"), F.max_by("fingerprint", central).alias("centre"))
+    near = variants.join(centres.where("size > 1"), "variant").where(apart("fingerprint", "centre").between(1, max_bits))
+    with shuffles_dropped(prints.sparkSession):
+        stars = near.select(F.col("fingerprint").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
+    joined = connected_components(stars)
 
-    placed = with_component(with_component(members.where("size > 2"), "fingerprint", "own"), "centre", "main")
-    outer = placed.where("own != main").select("variant", "bit", F.col("fingerprint").alias("a"), F.col("own").alias("own_a"))
-    others = placed.select("variant", F.col("fingerprint").alias("b"), F.col("own").alias("own_b"))
+    placed = prints.join(joined, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "n", F.coalesce("component", "fingerprint").alias("own")
+    )
+    variants = with_variants(placed, masks)
+    mixed = (
+        variants.groupBy("variant")
+        .agg(F.count(F.lit(1)).alias("size"), F.min("own").alias("least"), F.max("own").alias("most"), F.max_by("own", central).alias("main"))
+        .where("size > 2 and least != most")
+        .select("variant", "main")
+    )
+    outer = variants.join(mixed, "variant").where("own != main")
+    outer = outer.select("variant", "bit", F.col("fingerprint").alias("a"), F.col("own").alias("own_a"))
+    others = variants.select(F.col("variant").alias("same"), F.col("fingerprint").alias("b"), F.col("own").alias("own_b"))
     close = (apart("a", "b") <= max_bits) & (F.col("own_a") != F.col("own_b"))
     once = first_variant(F.col("a"), F.col("b"), max_bits, total) == F.col("bit")
-    pairs = outer.join(others, (outer.variant == others.variant) & close & once)
+    pairs = outer.join(others, (F.col("variant") == F.col("same")) & close & once)
     return joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(pairs.select("a", "b"))
 
 
