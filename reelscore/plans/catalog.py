@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from reelscore.plans import distributions, genres, hotness, ingest, merges, models, profiling, scoring, similarity
+from reelscore.plans import distributions, genres, hotness, ingest, investment, merges, models, profiling, scoring, similarity
 from reelscore.streaming import jobs as streaming
 
-_MODULES = (ingest, scoring, genres, profiling, distributions, hotness, similarity, models, merges, streaming)
+_MODULES = (ingest, scoring, investment, genres, profiling, distributions, hotness, similarity, models, merges, streaming)
 
 JOBS = {
     name: getattr(module, name)
