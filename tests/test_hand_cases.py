@@ -289,8 +289,7 @@ def test_no_python_evaluation_in_core_plans(spark, ratings, movies):
 
 
 def test_tags_whose_scores_differ_only_by_rounding_have_no_spread(spark):
-    values = [0.1, 0.2, 0.3, 0.7, 1.1, 2.3, 4.9]
-    scores = [sum(values), sum(reversed(values)), sum(sorted(values, key=lambda v: v * 7 % 1))]
+    scores = [0.1 + 0.2, 0.3, 0.3]
     assert len(set(scores)) > 1
     pairs = spark.createDataFrame([(1, s) for s in scores] + [(2, 3.0), (2, 4.0)], "tag_id long, score double")
     names = spark.createDataFrame([(1, "same"), (2, "spread")], "tag_id long, tag_name string")
