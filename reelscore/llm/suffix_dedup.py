@@ -25,7 +25,7 @@ from reelscore.llm.storage import shuffles_dropped
 
 GRAM = 16
 FIRST = 8
-BLOCK = 1 << 20
+BLOCK = 1 << 16  # bytes sorted at a time; sorting slows down beyond the processor's cache
 LAST_ID = (1 << 63) - 1
 
 
@@ -65,48 +65,63 @@ def suffix_buckets(text: np.ndarray, length: int) -> np.ndarray:
     return buckets
 
 
-def earlier_starts(parts: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each part, the starts whose ``length`` bytes also stand in a part with a smaller owner."""
-    text = np.frombuffer(b"".join(parts), "u1")
-    sizes = np.array([len(p) for p in parts])
-    ends = np.cumsum(sizes)
-    starts = np.concatenate([np.arange(e - n, e - length + 1) for e, n in zip(ends, sizes)])
-    part = np.repeat(np.arange(len(parts)), sizes - length + 1)
-    buckets = suffix_buckets(text, length)[starts]
+def earlier_starts(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts in parts, which follow each other in ``text``, whose ``length`` bytes also stand in a part with a smaller owner.
+
+    Returns the number of the part and the place in it for each such start.
+    """
+    counts = sizes - length + 1
+    part = np.repeat(np.arange(len(sizes)), counts)
+    place = np.arange(len(part)) - np.repeat(np.cumsum(counts) - counts, counts)
+    buckets = suffix_buckets(text, length)[place + np.repeat(np.cumsum(sizes) - sizes, counts)]
     least = np.full(int(buckets.max()) + 1, LAST_ID)
     np.minimum.at(least, buckets, owners[part])
     repeated = least[buckets] < owners[part]
-    return np.split(np.flatnonzero(repeated) - np.searchsorted(part, part[repeated]), np.searchsorted(part[repeated], np.arange(1, len(parts))))
-
-
-def runs_of(starts: np.ndarray) -> list[tuple[int, int]]:
-    """First and last of each run of successive numbers."""
-    if not len(starts):
-        return []
-    cut = np.flatnonzero(np.diff(starts) > 1)
-    return list(zip(starts[np.append(0, cut + 1)].tolist(), starts[np.append(cut, len(starts) - 1)].tolist()))
+    return part[repeated], place[repeated]
 
 
 class Part:
     """Columns of the parts that travel: where a part stands, and its bytes if it is still to be compared."""
 
     columns = "hash long, owner long, text_key long, start long, end long, part binary"
-    names = ["hash", "owner", "text_key", "start", "end", "part"]
-    types = [*[pa.int64()] * 5, pa.binary()]
-
-    @classmethod
-    def batch(cls, rows: list[tuple]) -> pa.RecordBatch:
-        columns = zip(*rows) if rows else [[]] * 6
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, cls.types)], names=cls.names)
-
-
-def settle_equal(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
-    """Split parts into those equal to one of a smaller owner, which are repeated as a whole, and the rest."""
-    least: dict[bytes, int] = {}
-    for _, owner, _, _, _, part in rows:
-        least[part] = min(owner, least.get(part, owner))
-    settled = [(owner, *row[:5][1:], None) for row in rows if (owner := row[1]) > least[row[5]]]
-    return settled, [row for row in rows if row[1] == least[row[5]]]
+    schema = pa.schema([*((name, pa.int64()) for name in ["hash", "owner", "text_key", "start", "end"]), ("part", pa.binary())])
+    places = ["owner", "text_key", "start", "end"]
+
+
+def repeats_known(parts: pa.Table) -> np.ndarray:
+    """Which parts are equal to one of a smaller owner, and so repeated as a whole."""
+    owner = parts["owner"].to_numpy()
+    same = parts["part"].combine_chunks().dictionary_encode().indices.to_numpy()
+    least = np.full(len(owner), LAST_ID)
+    np.minimum.at(least, same, owner)
+    return owner > least[same]
+
+
+def compared(parts: pa.Table, length: int) -> Iterator[pa.Table]:
+    """The ranges of ``parts`` that a part of the same hash and a smaller owner has, some hashes at a time."""
+    parts = parts.sort_by("hash")
+    hashes, owners = parts["hash"].to_numpy(), parts["owner"].to_numpy()
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, "int64")
+    if not len(first):
+        return
+    several = np.minimum.reduceat(owners, first) < np.maximum.reduceat(owners, first)
+    parts = parts.filter(pa.array(np.repeat(several, np.diff(np.append(first, len(hashes))))))
+    hashes, sizes = parts["hash"].to_numpy(), pa.compute.binary_length(parts["part"]).to_numpy().astype("int64")
+    ends, bytes_to = np.append(np.flatnonzero(hashes[1:] != hashes[:-1]) + 1, len(hashes)), np.cumsum(sizes)
+    at = 0
+    while at < len(hashes):
+        full = np.searchsorted(bytes_to, bytes_to[at] + BLOCK)
+        to = int(ends[min(np.searchsorted(ends, max(full, at + 1)), len(ends) - 1)])
+        some = parts.slice(at, to - at)
+        text = np.frombuffer(b"".join(some["part"].to_pylist()), "u1")
+        part, place = earlier_starts(text, sizes[at:to], some["owner"].to_numpy(), length)
+        if len(part):
+            cut = (part[1:] != part[:-1]) | (place[1:] != place[:-1] + 1)
+            run, last = np.append(True, cut), np.append(cut, True)
+            own = some.select(Part.places).take(pa.array(part[run]))
+            start = own["start"].to_numpy()
+            yield pa.table([own["owner"], own["text_key"], start + place[run], start + place[last] + length], names=Part.places)
+        at = to
 
 
 def whole_copies(rows: DataFrame) -> DataFrame:
@@ -145,43 +160,33 @@ def repeated_ranges(rows: DataFrame, shared: DataFrame, length: int) -> DataFram
 
     def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for owner, key, text, wanted in zip(*(batch.column(i) for i in range(4))):
+            found, parts = [np.zeros((4, 0), "int64")], []
+            for nth, (text, wanted) in enumerate(zip(batch.column(2), batch.column(3))):
                 raw = text.as_py()
                 hashes, first, last = least_hashes(np.frombuffer(raw, "u1"), length)
                 chosen = np.isin(hashes, wanted.values.to_numpy())
-                owner, key = owner.as_py(), key.as_py()
-                parts += [
-                    (h, owner, key, a, b + length, raw[a : b + length])
-                    for h, a, b in zip(hashes[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist())
-                ]
-            settled, rest = settle_equal(parts)
-            yield Part.batch(settled + rest)
+                start, end = first[chosen], last[chosen] + length
+                found.append(np.stack([hashes[chosen], np.full(len(start), nth), start, end]))
+                parts += [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
+            hashes, nth, start, end = np.concatenate(found, axis=1)
+            owner, key = (batch.column(i).to_numpy()[nth] for i in (0, 1))
+            rows = pa.table([hashes, owner, key, start, end, pa.array(parts, pa.binary())], schema=Part.schema)
+            known = pa.array(repeats_known(rows))
+            none = pa.nulls(len(rows), pa.binary())
+            yield from rows.set_column(5, "part", pa.compute.if_else(known, none, rows["part"])).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
+        waiting = [Part.schema.empty_table()]
         for batch in batches:
-            known = batch.filter(pa.compute.is_null(batch.column(5)))
-            yield known.select([1, 2, 3, 4])
-            waiting += zip(*(c.to_pylist() for c in batch.filter(pa.compute.is_valid(batch.column(5))).columns))
-        settled, waiting = settle_equal(waiting)
-        yield Part.batch(settled).select([1, 2, 3, 4])
-        owners: dict[int, set[int]] = {}
-        for row in waiting:
-            owners.setdefault(row[0], set()).add(row[1])
-        waiting = sorted((row for row in waiting if len(owners[row[0]]) > 1), key=lambda row: row[0])
-        at = 0
-        while at < len(waiting):  # some hashes at a time
-            to, size = at, 0
-            while to < len(waiting) and (size < BLOCK or waiting[to][0] == waiting[to - 1][0]):
-                size += len(waiting[to][5])
-                to += 1
-            some = waiting[at:to]
-            found = earlier_starts([row[5] for row in some], np.array([row[1] for row in some]), length)
-            yield Part.batch(
-                [(h, owner, key, start + a, start + b + length, None) for (h, owner, key, start, _, _), own in zip(some, found) for a, b in runs_of(own)]
-            ).select([1, 2, 3, 4])
-            at = to
+            rows = pa.Table.from_batches([batch]).cast(Part.schema)
+            known = pa.compute.is_null(rows["part"])
+            yield from rows.filter(known).select(Part.places).to_batches()
+            waiting.append(rows.filter(pa.compute.invert(known)))
+        rows = pa.concat_tables(waiting)
+        known = repeats_known(rows)
+        yield from rows.filter(pa.array(known)).select(Part.places).to_batches()
+        for ranges in compared(rows.filter(pa.array(~known)), length):
+            yield from ranges.to_batches()
 
     parts = rows.join(shared, "owner").select("owner", "text_key", "raw", "hashes").mapInArrow(parts_of, Part.columns)
     ranges = parts.repartition("hash").mapInArrow(compare, "owner long, text_key long, start long, end long")
