@@ -25,7 +25,7 @@ def similar_movies_genome(spark: SparkSession, folder: str, k: int = 10, block_s
 
 
 def movies_liked_together(
-    spark: SparkSession, folder: str, like: float = 4.0, min_common: int = 5, k: int = 10, block_size: int = 2000
+    spark: SparkSession, folder: str, like: float = 4.0, min_common: int = 5, k: int = 10, block_size: int = 8000
 ) -> DataFrame:
     """For each movie, the ``k`` others that the same users like most often.
 

@@ -99,3 +99,17 @@ def test_liked_together_matches_brute_force_with_very_active_users(spark):
         assert {(r.movie_id, r.rank): (r.other_movie_id, r.similarity) for r in got} == want
         assert all(r.n_common == len(fans[r.movie_id] & fans[r.other_movie_id]) for r in got)
     assert liked_together(table.limit(0)).count() == 0
+
+
+def test_likes_go_only_to_blocks_where_their_user_likes_something(spark, monkeypatch):
+    likes = spark.createDataFrame([(u, 2 * (u % 200) + i) for u in range(1000) for i in range(2)], "user_id long, movie_id long")
+    sent, repartition = [], type(likes).repartition
+
+    def counted(rows, *by):
+        sent.append(rows.where("movie_id is null" if "places" in rows.columns else "true").count())
+        return repartition(rows, *by)
+
+    monkeypatch.setattr(type(likes), "repartition", counted)
+    got = liked_together(likes, block_size=10).collect()
+    assert {(r.movie_id, r.other_movie_id, r.n_common) for r in got} == {(m, m ^ 1, 5) for m in range(400)}
+    assert sent and sum(sent) <= 3 * 1000  # not once for each of 40 blocks
