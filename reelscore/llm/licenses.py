@@ -171,7 +171,7 @@ TAG_PARTS = rf"[^\n]*{TAG}|\s+(?:OR|AND)\s+|[()\n]"
 # A sentence ends at an empty line, at a colon, a semicolon or a sentence mark
 # before white space (unless it ends a company's name), and where a line ends with one. Marks at the start of
 # comment lines, list numbers and letters are no part of it.
-SENTENCE_END = r"(?<!SPDX-License-Identifier|\b(?:Inc|Ltd|Corp|Co))[.!?:;]+[\"')\]]*(?=\s|$)|\n\s*(?:(?://|#|\*|;|--)+[ \t]*)?\n"
+SENTENCE_END = r"(?=[.!?:;])(?<!SPDX-License-Identifier|\b(?:Inc|Ltd|Corp|Co))[.!?:;]+[\"')\]]*(?=\s|$)|\n\s*(?:(?://|#|\*|;|--)+[ \t]*)?\n"
 # A licence sentence may follow a line that ends without a mark.
 STARTS = r"\n(?=[^\p{L}\n]*(?:[Ll]icen[sc]ed under|[Rr]eleased under|This (?:work|project|software|library|file|Source Code Form) is|All rights|SPDX-|Permission (?:is|to)|Redistribution|This program is))"
 LIST_MARK = r"^(?:\s|//|[#*;/-]|\(?[0-9a-z][.)]\s)+"
@@ -193,9 +193,9 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     names_of = {re.sub(SAID, "licensed under ", s): name for name, texts in SENTENCES.items() for s in texts}
     by_text = F.create_map(*[F.lit(x) for pair in names_of.items() for x in pair])
-    whole = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), STARTS, "\n\n")
-    # Only a sentence with a word that every licence sentence has one of is looked up.
+    # Only a text, and of it a sentence, with a word that every licence sentence has one of is looked up.
     hint = r"(?i)licen[sc]e|reserved|permission is|permission notice|provided|warranty|free software|redistribut|neither the name|public domain"
+    whole = F.when(F.col(text).rlike(hint), F.regexp_replace(text, STARTS, "\n\n")).otherwise(F.lit(""))
     places = F.transform(F.split(whole, SENTENCE_END), lambda s, i: F.struct(i.alias("nth"), s.alias("raw")))
     tags = lambda p: F.transform(
         F.split(p["raw"], TAG_PARTS), lambda name: F.struct(p["nth"].alias("nth"), F.concat(F.lit("spdx license identifier "), name).alias("raw"))
