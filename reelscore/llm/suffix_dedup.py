@@ -133,6 +133,7 @@ def whole_copies(rows: DataFrame) -> DataFrame:
 
 def in_several(hashes: DataFrame) -> DataFrame:
     """The rows (hash, owner) whose hash has two owners or more."""
+    hashes = hashes.repartition("hash")  # one shuffle for the count and the join, so the hashes are made once
     several = hashes.groupBy("hash").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).where("a < b")
     return hashes.join(several.select("hash"), "hash")
 

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from reelscore.llm.suffix_dedup import remove_repeats
+from reelscore.llm.suffix_dedup import in_several, remove_repeats
 from tests.llm.conftest import odd_rows, table
 
 
@@ -57,3 +57,16 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     got = remove_repeats(odd_docs, with_rest=False).collect()
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, len(r.spans), r.rest_sha256) for r in got) == sorted(brute(odd_rows(), 50))
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_hashes_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    hashes = spark.range(100).selectExpr("id % 60 hash", "id owner").mapInArrow(noted, "hash long, owner long")
+    assert len(in_several(hashes).collect()) == 80
+    assert made.value == 100
