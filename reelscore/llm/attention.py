@@ -8,14 +8,17 @@ looked up by subword id, and one attention layer mixes the values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 
 INPUTS = 4096  # rows of the lookup tables; ids share rows beyond
 KEYS = 8
 STEP = 32  # words that a window scores, after as many words of context
 SPAN = 2 * STEP
-CAUSAL = np.where(np.arange(SPAN)[None, :] <= np.arange(STEP)[:, None] + STEP, 0.0, -np.inf).astype("float32")
-LARGEST = 60.0
+LARGEST = 60.0  # bound of the scores, so that exp stays finite; later words have none
+HIGHEST = np.where(np.arange(SPAN)[None, :] <= np.arange(STEP)[:, None] + STEP, LARGEST, -np.inf).astype("float32")
+LOWEST = np.minimum(HIGHEST, np.float32(-LARGEST))
 WINDOWS_AT_ONCE = 256
 
 
@@ -66,22 +69,24 @@ class Mixer:
         return self
 
     def attend(self, w: Windows, part: slice):
+        """``weights`` are still to be divided by ``totals``, which costs less where they have been summed up."""
         values, keys, queries, scale, bias = self.tables
         ids = w.inputs[part]
-        v, k, q = values[ids], keys[ids], queries[ids[:, STEP:]]
-        scores = np.clip(q @ k.transpose(0, 2, 1), -LARGEST, LARGEST)  # so that exp stays finite
-        scores += CAUSAL
+        v, k, q = values.take(ids, 0), keys.take(ids, 0), queries.take(ids[:, STEP:], 0)
+        scores = q @ k.transpose(0, 2, 1).copy()
+        np.minimum(np.maximum(scores, LOWEST, out=scores), HIGHEST, out=scores)
         outside = w.outside[part]
         begins = np.flatnonzero(outside[:, 0])
         scores[begins] += np.where(outside[begins], np.float32(-np.inf), np.float32(0))[:, None, :]
         weights = np.exp(scores, out=scores)
-        weights /= weights @ np.ones((SPAN, 1), weights.dtype)
+        totals = weights @ np.ones((SPAN, 1), weights.dtype)
         mixed = weights @ v
+        mixed /= totals
         logits = scale * mixed + bias
-        logits -= logits.max(2, keepdims=True)
+        logits -= reduce(np.maximum, np.moveaxis(logits, 2, 0))[:, :, None]
         shares = np.exp(logits, out=logits)
         shares /= shares @ np.ones((len(bias), 1), shares.dtype)
-        return ids, v, k, q, weights, mixed, shares
+        return ids, v, k, q, weights, totals, mixed, shares
 
     def probabilities(self, w: Windows, chances: np.ndarray) -> np.ndarray:
         """The mixture's probability of each output; ``chances``: its probability in each distribution."""
@@ -97,22 +102,24 @@ class Mixer:
     def learn(self, w: Windows, chances: np.ndarray, rate: float) -> None:
         """One pass of gradient steps on the outputs' log probability."""
         values, keys, queries, scale, bias = self.tables
+        numbers = [np.arange(t.size).reshape(t.shape) for t in (values, keys, queries)]
         for at in range(0, len(w), WINDOWS_AT_ONCE // 8):
             part = slice(at, at + WINDOWS_AT_ONCE // 8)
-            ids, v, k, q, weights, mixed, shares = self.attend(w, part)
+            ids, v, k, q, weights, totals, mixed, shares = self.attend(w, part)
+            each = np.ones((len(bias), 1), shares.dtype)
             own = shares * chances[w.outputs[part]]
-            error = (own / own.sum(2, keepdims=True) - shares) * w.real[part][:, :, None]
+            error = (own / (own @ each) - shares) * w.real[part][:, :, None]
             step = float(rate / max(1, w.real[part].sum()))
-            on_mixed = scale * error
-            on_weights = on_mixed @ v.transpose(0, 2, 1)
-            on_scores = weights * (on_weights - (weights * on_weights).sum(2, keepdims=True))
+            on_mixed = scale * error / totals
+            on_scores = on_mixed @ v.transpose(0, 2, 1).copy()
+            on_scores -= (on_mixed * mixed) @ each
+            on_scores *= weights
             scale += step * (error * mixed).sum()
             bias += step * error.sum((0, 1))
-            for table, where, change in (
-                (values, ids, weights.transpose(0, 2, 1) @ on_mixed),
-                (keys, ids, on_scores.transpose(0, 2, 1) @ q),
-                (queries, ids[:, STEP:], on_scores @ k),
+            for table, number, where, change in (
+                (values, numbers[0], ids, weights.transpose(0, 2, 1) @ on_mixed),
+                (keys, numbers[1], ids, on_scores.transpose(0, 2, 1) @ q),
+                (queries, numbers[2], ids[:, STEP:], on_scores @ k),
             ):
-                width = table.shape[1]  # numbers one by one: numpy adds whole rows far slower
-                places = where.reshape(-1, 1) * width + np.arange(width)
-                np.add.at(table.reshape(-1), places.ravel(), (step * change).ravel().astype(table.dtype, copy=False))
+                # numbers one by one: numpy adds whole rows far slower
+                np.add.at(table.reshape(-1), number.take(where, 0).ravel(), (step * change).ravel().astype(table.dtype, copy=False))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm.attention import INPUTS, Mixer, Windows
-from reelscore.llm.documents import WORD, result_schema, text_key
+from reelscore.llm.documents import SPACE, result_schema, text_key
 from reelscore.llm.subwords import shared_subword_ids
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -95,24 +96,27 @@ class Knowledge:
 
 
 class Chances:
-    """The probability of each word of some texts in each group's distribution, worked out for the words asked for."""
+    """The probability of each word of some texts in each group's distribution, worked out once for each different word."""
 
     def __init__(self, known: Knowledge, rows: np.ndarray):
-        self.known, self.rows = known, rows
+        used = np.zeros(len(known.general), bool)
+        used[rows] = True
+        kinds, n_groups = np.flatnonzero(used), len(known.sizes)
+        first = known.starts[kinds]
+        n = known.starts[kinds + 1] - first
+        begins = np.cumsum(n) - n
+        at = np.arange(n.sum()) + np.repeat(first - begins, n)
+        found = np.repeat(known.general[kinds], n_groups)
+        found[np.repeat(np.arange(len(kinds)) * n_groups, n) + known.groups[at]] += known.times[at]
+        self.found = found.reshape(-1, n_groups)
+        self.found /= known.sizes
+        self.places = (np.cumsum(used) - 1)[rows]
 
     def __len__(self) -> int:
-        return len(self.rows)
+        return len(self.places)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        known, rows = self.known, self.rows[places]
-        flat, n_groups = rows.ravel(), len(known.sizes)
-        first = known.starts[flat]
-        n = known.starts[flat + 1] - first
-        begins = np.cumsum(n) - n
-        at = np.arange(n.sum()) + np.repeat(first - begins, n)
-        found = np.repeat(known.general[flat], n_groups)
-        found[np.repeat(np.arange(len(flat)) * n_groups, n) + known.groups[at]] += known.times[at]
-        return found.reshape(*rows.shape, n_groups) / known.sizes
+        return self.found.take(self.places.take(places), 0)
 
 
 class Reader:
@@ -121,30 +125,34 @@ class Reader:
     def __init__(self, known: Knowledge):
         self.known, self.ids_of, self.spelled = known, shared_subword_ids(known.tokenizer), {}
 
-    def spell(self, texts: list[list[str]]) -> list[list[dict]]:
-        """Each word with its probability when spelled."""
-        new = list({w for own in texts for w in own} - self.spelled.keys())
+    def spell(self, words: list[str]) -> list[float]:
+        """Each word's probability when spelled."""
+        new = list(set(words) - self.spelled.keys())
         if len(self.spelled) + len(new) > 300_000:
-            self.spelled, new = {}, list({w for own in texts for w in own})
+            self.spelled, new = {}, list(set(words))
         if new:
             self.spelled.update(zip(new, self.known.spelling.log10([self.ids_of.encode(" " + w) for w in new]).tolist()))
-        return [[{"word": w, "spelled": self.spelled[w]} for w in own] for own in texts]
-
-    def read(self, texts: list[str]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's words, the vocabulary row of every word and end, the inputs, and the texts' sizes."""
-        words = [t.encode("utf-8", "surrogatepass").lower().split() for t in texts]
-        find, end = self.known.rows.get, self.known.rows[END.encode()]
-        rows = np.array([r for own in words for r in (*[find(w, 0) for w in own], end)], "int64")
-        sizes = np.array([len(own) + 1 for own in words])
+        return [self.spelled[w] for w in words]
+
+    def read(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """The words outside the vocabulary, the vocabulary row of every word and end, the inputs, and the texts' sizes."""
+        split = [t.encode("utf-8", "surrogatepass").lower().split() for t in texts]
+        sizes = np.array([len(own) + 1 for own in split])
+        words, ends = list(chain.from_iterable(split)), np.cumsum(sizes) - 1
+        found = np.fromiter(map(self.known.rows.get, words, repeat(0)), "int64", len(words))
+        rows = np.insert(found, ends - np.arange(len(ends)), self.known.rows[END.encode()])
         inputs = np.empty(len(rows), "int64")
         inputs[1:] = self.known.inputs[rows[:-1]]
-        inputs[np.cumsum(sizes) - sizes] = 1
-        return words, rows, inputs, sizes
+        inputs[ends + 1 - sizes] = 1
+        return [words[i].decode("utf-8", "replace") for i in np.flatnonzero(found == 0)], rows, inputs, sizes
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
     """(word, group, n) over all texts, with END once for each text."""
-    words = rows.select("group", F.explode(F.regexp_extract_all("lowered", F.lit(WORD), F.lit(0))).alias("word"))
+    parts = rows.select("group", F.explode(F.split("text", f"[{SPACE}]+")).alias("word"))
+    ascii_only = F.length("word") == F.octet_length("word")  # lower() changes A-Z alone there, and is faster
+    lowered = F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", UPPER, UPPER.lower()))
+    words = parts.where("word != ''").select("group", lowered.alias("word"))
     ends = rows.select("group", F.lit(END).alias("word"))
     return words.groupBy("word", "group").agg(F.count(F.lit(1)).alias("n")).unionByName(ends.groupBy("word", "group").agg(F.count(F.lit(1)).alias("n")))
 
@@ -221,8 +229,7 @@ def score_texts(
         F.col(group).cast("string").alias("group"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    lowered = F.translate("text", UPPER, UPPER.lower())
-    counts = word_counts(rows.where("learnt_from").select("group", lowered.alias("lowered"))).checkpoint()
+    counts = word_counts(rows.where("learnt_from")).checkpoint()
     totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
     group_sizes = {r.group: r.n for r in counts.groupBy("group").agg(F.sum("n").alias("n")).collect()} or {None: 0}
     n_train, n_words = sum(group_sizes.values()), totals.count()
@@ -247,10 +254,11 @@ def score_texts(
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 some = batch.slice(at, DOCS_AT_ONCE)
-                texts, vocabulary, inputs, sizes = reader.read(some.column(4).to_pylist())
+                rare, vocabulary, inputs, sizes = reader.read(some.column(4).to_pylist())
                 scores = np.log10(known.mixer.probabilities(Windows(inputs, sizes), Chances(known, vocabulary)))
                 first = np.cumsum(sizes) - sizes
-                rare = [[own[i].decode("utf-8", "replace") for i in np.flatnonzero(vocabulary[a : a + len(own)] == 0)] for a, own in zip(first, texts)]
+                spelled = pa.StructArray.from_arrays([pa.array(rare, pa.string()), pa.array(reader.spell(rare), pa.float64())], ["word", "spelled"])
+                n_rare = np.add.reduceat((vocabulary == 0).astype("int32"), first)
                 yield pa.RecordBatch.from_arrays(
                     [
                         *some.columns[:3],
@@ -258,7 +266,7 @@ def score_texts(
                         pa.array(np.add.reduceat((known.counts[vocabulary] > 0).astype("int64"), first)),
                         pa.array(np.add.reduceat(log_counts[vocabulary], first)),
                         pa.array(np.add.reduceat(scores, first)),
-                        pa.array(reader.spell(rare), pa.list_(pa.struct([("word", pa.string()), ("spelled", pa.float64())]))),
+                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), spelled),
                     ],
                     names=schema.names,
                 )

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelscore.llm.attention import STEP, Mixer, Windows
-from reelscore.llm.lm_scoring import END, Knowledge, score_texts, train
+from reelscore.llm.lm_scoring import END, Chances, Knowledge, score_texts, train
 from tests.llm.conftest import odd_rows, table
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -83,6 +83,19 @@ def test_gradient_steps_follow_the_slope():
         table[...] = old
 
 
+def test_chances_are_worked_out_once_for_each_different_word():
+    counts = np.array([[3.0, 0.0], [1.0, 5.0], [0.0, 2.0], [4.0, 4.0]])
+    word, group = counts.nonzero()
+    known = Knowledge(["ab", "cd", "ef", END], (word, group, counts[word, group]), counts.sum(0) + 6, FILE)
+    rows = np.array([2, 2, 0, 4, 2, 0, 4])
+    chances = Chances(known, rows)
+    assert len(chances) == 7 and len(chances.found) == 3
+    own = np.vstack([[7.0, 7.0], counts])  # the first row is for all other words
+    want = (own + known.general[:, None]) / known.sizes
+    places = np.array([[0, 2], [6, 5]])
+    assert chances[places] == pytest.approx(want[rows[places]])
+
+
 def test_every_word_of_a_training_text_is_learnt_from(spark):
     words = [a + b for a in "bcdfghklmn" for b in "aeiou"] * 12
     kinds = sorted(set(words))
